@@ -123,7 +123,6 @@ def nearest_join(
         sizes.append(GLOBAL_SIZE)
     pair_keys = okeys + cats
     parts: list[DataFrame] = []
-    settled_keys = None
     pending = o
     shifts = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     for size in sizes:
@@ -138,23 +137,24 @@ def nearest_join(
         )
         oc = pending.withColumn("_guard", _guard_m(F.col("_olat"), F.col("_olon"), size)).select("*", F.inline(cells))
         cand = oc.join(tc, ["_ci", "_cj"]).drop("_ci", "_cj")
-        if settled_keys is not None:
-            cand = cand.join(settled_keys, pair_keys, "left_anti")
+        if parts:
+            settled = reduce(DataFrame.unionByName, [p.select(*pair_keys) for p in parts])
+            cand = cand.join(settled, pair_keys, "left_anti")
         cand = cand.withColumn("_d", distance(F.col("_olat"), F.col("_olon"), F.col("_tlat"), F.col("_tlon")))
         w = Window.partitionBy(*pair_keys)
         best = (
             cand.withColumn("_min", F.min("_d").over(w))
             .where((F.col("_d") == F.col("_min")) & (F.col("_min") < F.col("_guard")))
             .select(*okeys, *cats, *tkeys, F.col("_d").alias("dist_m"))
+            .persist()
             .checkpoint()
         )
         parts.append(best)
         if size >= GLOBAL_SIZE:
             break
-        new_keys = best.select(*pair_keys).distinct()
-        settled_keys = (new_keys if settled_keys is None else settled_keys.unionByName(new_keys)).checkpoint()
-        done = settled_keys.groupBy(*okeys).count().where(F.col("count") >= n_categories).select(*okeys)
-        pending = pending.join(done, okeys, "left_anti").checkpoint()
+        settled = reduce(DataFrame.unionByName, [p.select(*pair_keys).distinct() for p in parts])
+        done = settled.groupBy(*okeys).count().where(F.col("count") >= n_categories).select(*okeys)
+        pending = o.join(done, okeys, "left_anti")
         if pending.isEmpty():
             break
     return reduce(DataFrame.unionByName, parts)
