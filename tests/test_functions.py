@@ -9,7 +9,7 @@ from townframe.functions import (
     split_fips,
     title_case,
 )
-from townframe.functions.geodesy import geodesic_m
+from townframe.functions.geodesy import with_geodesic_m
 from townframe.functions.projection import UTM15N
 from townframe.plans.facilities import trauma_level
 
@@ -73,7 +73,7 @@ def test_vincenty_reference_line(spark):
          (10.0, 20.0, 10.0, 20.0)],
         "a double, b double, c double, d double",
     )
-    got = [r[0] for r in df.select(geodesic_m("a", "b", "c", "d")).collect()]
+    got = [r.x for r in with_geodesic_m(df, "x", "a", "b", "c", "d").collect()]
     assert abs(got[0] - 54972.271) < 1e-3
     assert got[1] == 0.0
 

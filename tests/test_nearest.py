@@ -5,14 +5,14 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from townframe.functions.geodesy import geodesic_m
+from townframe.functions.geodesy import with_geodesic_m
 from townframe.operators.nearest import nearest_join
 from townframe.plans import distances
 
 
 def brute_force(origins, targets, okeys, tkeys, cats):
     pairs = origins.crossJoin(targets.withColumnRenamed("lat", "tlat").withColumnRenamed("lon", "tlon"))
-    pairs = pairs.withColumn("dist_m", geodesic_m("lat", "lon", "tlat", "tlon"))
+    pairs = with_geodesic_m(pairs, "dist_m", "lat", "lon", "tlat", "tlon")
     w = Window.partitionBy(*okeys, *cats)
     return (
         pairs.withColumn("_m", F.min("dist_m").over(w))

@@ -17,7 +17,7 @@ from townframe.functions.points import parse_point
 from townframe.functions.dates import parse_date_any, parse_mdy, parse_sale_date
 from townframe.functions.fips import split_fips
 from townframe.functions.grades import grade_bands, grade_number
-from townframe.functions.geodesy import METRES_TO_MILES, geodesic_m, geodesic_mi
+from townframe.functions.geodesy import METRES_TO_MILES, with_geodesic_m, with_geodesic_mi
 
 __all__ = [
     "normalize_place_name",
@@ -35,6 +35,6 @@ __all__ = [
     "grade_bands",
     "grade_number",
     "METRES_TO_MILES",
-    "geodesic_m",
-    "geodesic_mi",
+    "with_geodesic_m",
+    "with_geodesic_mi",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townframe.functions.geodesy import METRES_TO_MILES, geodesic_m
+from townframe.functions.geodesy import METRES_TO_MILES, with_geodesic_mi
 from townframe.functions.grades import GRADE_BANDS, grade_bands
 from townframe.functions.points import parse_point
 from townframe.functions.text import normalize_place_name
@@ -77,7 +77,7 @@ def same_city_school_distance(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("district_name", F.lit("Private")).alias("district"),
     )
     pairs = towns.join(schools, "_town").dropna()
-    pairs = pairs.withColumn("dist_mi", geodesic_m("tlat", "tlon", "lat", "lon") * METRES_TO_MILES)
+    pairs = with_geodesic_mi(pairs, "dist_mi", "tlat", "tlon", "lat", "lon")
     w = Window.partitionBy("fips", "district", "public", "band")
     return (
         pairs.withColumn("_min", F.min("dist_mi").over(w))
