@@ -128,3 +128,20 @@ SELECT county_fip, min(county) AS county, CAST(year(month) AS INTEGER) AS year,
        CASE WHEN median(e) = 0 THEN NULL ELSE median(pm) / median(e) END AS pmt_per_elig
 FROM p GROUP BY county_fip, year(month)
 """
+
+
+AID_IDS = ("program", "county_name", "cy", "month")
+AID_MEASURES = ("cases", "households", "recipients", "grants", "allotments")
+
+
+def aid_wide_to_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly aid as one row per county, month and measure; NaN becomes null, nulls kept."""
+    aid = read_table(spark, folder, "aid_monthly")
+    return gather(aid, list(AID_IDS), list(AID_MEASURES), "measure", "value")
+
+
+def aid_long_to_wide(long: DataFrame) -> DataFrame:
+    """The inverse of ``aid_wide_to_long``; fails when an identifying row repeats."""
+    from townframe.operators.reshape import spread
+
+    return spread(long, list(AID_IDS), "measure", "value", keys=list(AID_MEASURES))

@@ -72,16 +72,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def land_liquor_sales(spark: SparkSession, folder: str, target: str) -> dict[str, int]:
-    """Write the clean table and its quarantine under ``target``, replacing earlier ones.
+    """Publish the clean table and its quarantine under ``target``, replacing earlier versions.
 
     Returns the counts of rows read, kept, removed as repeats and quarantined.
     """
-    from townframe.sources.publish import write_table_atomic
+    from townframe.sources.publish import publish_table
 
     raw = sales(spark, folder)
     clean = clean_sales(raw)
-    kept = write_table_atomic(clean, f"{target.rstrip('/')}/liquor_sales_clean")
-    bad = write_table_atomic(quarantine(raw), f"{target.rstrip('/')}/liquor_sales_quarantine")
+    kept = publish_table(clean, target, "liquor_sales_clean")
+    bad = publish_table(quarantine(raw), target, "liquor_sales_quarantine")
     read = raw.count()
     return {"rows_read": read, "rows_kept": kept, "rows_deduplicated": read - kept, "rows_quarantined": bad}
 
