@@ -141,3 +141,69 @@ def temporal_coverage(spark: SparkSession, folder: str) -> DataFrame:
         for t, d in dated
     ]
     return _union(parts)
+
+
+def _catalog_sql() -> str:
+    from townframe.sources.tables import SCHEMAS
+
+    parts = [
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, CAST({len(SCHEMAS[t].fields)} AS INTEGER) AS n_columns, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows"
+        for t in SOURCE_TABLES
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _distinct_sql(tables=("fire_departments", "hospitals", "schools", "aid_monthly")) -> str:
+    from townframe.sources.tables import SCHEMAS
+
+    parts = []
+    for t in tables:
+        for f in SCHEMAS[t].fields:
+            n = f"(count(DISTINCT \"{f.name}\") + CASE WHEN count(*) > count(\"{f.name}\") THEN 1 ELSE 0 END)"
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {n} AS n_distinct_with_null, "
+                         f"{n} >= 2 AS kept FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the per-table row, column and distinct-row counts.
+CATALOG_ROW_COUNTS_SQL = _catalog_sql()
+
+# Reference SQL (DuckDB) for distinct values per column, null counted once.
+DROP_CONSTANT_COLUMNS_SQL = _distinct_sql()
+
+# Reference SQL (DuckDB) for the classes of raw ZIP values.
+ZIP_QUALITY_REPORT_SQL = """
+WITH v AS (
+  SELECT 'liquor_sales' AS t, 'zipcode' AS c, zipcode AS z FROM liquor_sales
+  UNION ALL SELECT 'fire_departments', 'hq_zip', hq_zip FROM fire_departments
+  UNION ALL SELECT 'hospitals', 'zip', zip FROM hospitals
+  UNION ALL SELECT 'child_care_providers', 'provider_zip_code', provider_zip_code FROM child_care_providers
+  UNION ALL SELECT 'schools', 'mailing_zip_code', mailing_zip_code FROM schools)
+SELECT t AS table_name, c AS column_name,
+       CASE WHEN z IS NULL OR trim(z) = '' THEN 'null'
+            WHEN regexp_full_match(trim(z), '[0-9]{5}') THEN 'zip5'
+            WHEN regexp_full_match(trim(z), '[0-9]{5}-[0-9]{4}') THEN 'zip9'
+            WHEN regexp_full_match(trim(z), '[0-9]{1,4}') THEN 'short'
+            ELSE 'other' END AS zip_class,
+       count(*) AS n
+FROM v GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for the first and last dates of the dated tables.
+TEMPORAL_COVERAGE_SQL = """
+SELECT 'liquor_sales' AS table_name,
+       min(d)::DATE AS first_date, max(d)::DATE AS last_date, count(*) AS n_rows
+FROM (SELECT CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T')
+                  THEN try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d')
+                  ELSE try_strptime(trim(date), '%m/%d/%Y') END AS d FROM liquor_sales)
+UNION ALL
+SELECT 'city_population', min(d)::DATE, max(d)::DATE, count(*)
+FROM (SELECT try_strptime(substr(year, 1, 10), '%Y-%m-%d') AS d FROM city_population)
+UNION ALL
+SELECT 'medicaid_monthly', min(d)::DATE, max(d)::DATE, count(*)
+FROM (SELECT try_strptime(trim(report_as_of_date), '%m/%d/%Y') AS d FROM medicaid_monthly)
+UNION ALL
+SELECT 'aid_monthly', min(d)::DATE, max(d)::DATE, count(*)
+FROM (SELECT try_strptime(CAST(cy AS VARCHAR) || ' ' || trim(month) || ' 1', '%Y %B %d') AS d FROM aid_monthly)
+"""

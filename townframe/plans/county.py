@@ -145,3 +145,18 @@ def aid_long_to_wide(long: DataFrame) -> DataFrame:
     from townframe.operators.reshape import spread
 
     return spread(long, list(AID_IDS), "measure", "value", keys=list(AID_MEASURES))
+
+
+# Reference SQL (DuckDB) for the long form of the monthly aid table.
+AID_WIDE_TO_LONG_SQL = """
+WITH a AS (
+  SELECT program, county_name, cy, month,
+         CASE WHEN lower(CAST(cases AS VARCHAR)) LIKE '%nan' THEN NULL ELSE cases END AS cases,
+         CASE WHEN lower(CAST(households AS VARCHAR)) LIKE '%nan' THEN NULL ELSE households END AS households,
+         CASE WHEN lower(CAST(recipients AS VARCHAR)) LIKE '%nan' THEN NULL ELSE recipients END AS recipients,
+         CASE WHEN lower(CAST(grants AS VARCHAR)) LIKE '%nan' THEN NULL ELSE grants END AS grants,
+         CASE WHEN lower(CAST(allotments AS VARCHAR)) LIKE '%nan' THEN NULL ELSE allotments END AS allotments
+  FROM aid_monthly)
+SELECT program, county_name, cy, month, measure, value
+FROM (FROM a UNPIVOT INCLUDE NULLS (value FOR measure IN (cases, households, recipients, grants, allotments)))
+"""

@@ -124,3 +124,18 @@ __all__ = [
     "county_midrange_centroid",
     "title_case",
 ]
+
+
+# Reference SQL (DuckDB) for the bounding-box centre of each county's town points.
+COUNTY_MIDRANGE_CENTROID_SQL = r"""
+WITH p AS (
+  SELECT trim(regexp_replace(trim(county), ' County$', '')) AS county,
+         CAST(regexp_extract(primary_point, '^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$', 1) AS DOUBLE) AS lon,
+         CAST(regexp_extract(primary_point, '^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$', 2) AS DOUBLE) AS lat
+  FROM city_population
+  WHERE NOT starts_with(lower(trim(geo_name)), 'balance of')
+    AND regexp_matches(primary_point, '^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$'))
+SELECT county, (min(lon) + max(lon)) / 2 AS lon, (min(lat) + max(lat)) / 2 AS lat,
+       count(DISTINCT (lon, lat)) AS n_points
+FROM p GROUP BY county
+"""
