@@ -114,16 +114,18 @@ def permutation_importance(mm: DataFrame, models: dict, unit: str, features: Seq
                            permutations: int = 3, seed: int = 5) -> DataFrame:
     """Scaled rise in held-out MSE per outcome and feature, with ``rank`` 1 for the largest.
 
-    The rise is averaged over ``permutations`` shuffles and divided by its
-    standard error across them (mean when they all agree).
+    A rise is measured for every fold forest and each of ``permutations``
+    shuffles of its held-out rows; their mean is divided by its standard error
+    across those measurements (the mean itself when they all agree).
     """
-    base = score(mm, models, features, [unit, "outcome", "value"]).groupBy("outcome").agg(
+    base = score(mm, models, features, [unit, "outcome", "value", "fold"]).groupBy("outcome", "fold").agg(
         F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_base"))
     copies = permuted_copies(mm, unit, features, permutations, seed)
-    scored = score(copies, models, features, [unit, "outcome", "value", "feature", "perm"])
-    per_perm = scored.groupBy("outcome", "feature", "perm").agg(
+    scored = score(copies, models, features, [unit, "outcome", "value", "fold", "feature", "perm"])
+    per_perm = scored.groupBy("outcome", "fold", "feature", "perm").agg(
         F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_mse"))
-    rise = per_perm.join(base, "outcome").withColumn("_rise", F.col("_mse") - F.col("_base"))
+    # one rise per fold forest and permutation: the spread across them scales the mean
+    rise = per_perm.join(base, ["outcome", "fold"]).withColumn("_rise", F.col("_mse") - F.col("_base"))
     agg = rise.groupBy("outcome", "feature").agg(F.avg("_rise").alias("_m"), F.stddev_samp("_rise").alias("_sd"),
                                                  F.count("*").alias("_k"))
     se = F.col("_sd") / F.sqrt(F.col("_k"))
