@@ -25,11 +25,6 @@ def sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "liquor_sales")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per invoice line; repeated lines are identical copies."""
-    return raw.dropDuplicates(["invoice_item"])
-
-
 def with_parsed(raw: DataFrame) -> DataFrame:
     pt = parse_point("store_location")
     return raw.withColumns(
@@ -51,9 +46,13 @@ CLEAN_COLUMNS = [
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed, deduplicated sale lines (dates that do not parse stay null)."""
-    parsed = with_parsed(distinct_lines(raw))
-    return parsed.select(*[F.col("city_clean").alias("city") if c == "city" else F.col(c) for c in CLEAN_COLUMNS])
+    """Typed, deduplicated sale lines (dates that do not parse stay null).
+
+    Parsed first, then one row per invoice line as the ``distinct`` of the
+    output columns (repeated lines are exact copies), a hash aggregation.
+    """
+    parsed = with_parsed(raw)
+    return parsed.select(*[F.col("city_clean").alias("city") if c == "city" else F.col(c) for c in CLEAN_COLUMNS]).distinct()
 
 
 def ingest_liquor_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +62,12 @@ def ingest_liquor_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Distinct lines whose date is missing or does not parse, with a reason."""
-    parsed = with_parsed(distinct_lines(raw))
+    parsed = with_parsed(raw)
     return parsed.where(F.col("sale_date").isNull()).select(
         "invoice_item",
         "date",
         F.when(F.col("date").isNull(), F.lit("missing date")).otherwise(F.lit("unparseable date")).alias("reason"),
-    )
+    ).distinct()
 
 
 def land_liquor_sales(spark: SparkSession, folder: str, target: str) -> dict[str, int]:
@@ -98,16 +97,28 @@ def liquor_stores_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _dated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return with_parsed(distinct_lines(sales(spark, folder))).where(F.col("sale_date").isNotNull())
+def dated_lines(spark: SparkSession, folder: str, *columns) -> DataFrame:
+    """Distinct dated lines with ``invoice_item``, ``sale_date`` and the given columns.
+
+    Repeated lines are exact copies, so one row per invoice line is the
+    ``distinct`` of the few columns a recipe needs. Parsing comes first, so the
+    aggregation holds only the projected columns and stays hash-based (no sort),
+    and the scan reads only those columns.
+    """
+    raw = sales(spark, folder)
+    parsed = raw.select("invoice_item", parse_sale_date("date").alias("sale_date"), *columns)
+    return parsed.where(F.col("sale_date").isNotNull()).distinct()
 
 
 def liquor_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Median over years of each town's yearly store count and yearly sales."""
+    in_state = sales(spark, folder).where(F.col("state") == HOME_STATE)
     yearly = (
-        _dated_lines(spark, folder)
-        .where(F.col("in_state"))
-        .groupBy(F.col("city_clean").alias("city"), F.year("sale_date").alias("year"))
+        in_state.select("invoice_item", parse_sale_date("date").alias("sale_date"),
+                        title_case(F.trim("city")).alias("city"), "store", "sale_dollars")
+        .where(F.col("sale_date").isNotNull())
+        .distinct()
+        .groupBy("city", F.year("sale_date").alias("year"))
         .agg(
             F.count_distinct("store").alias("stores"),
             F.coalesce(F.sum("sale_dollars"), F.lit(0.0)).alias("sales"),
@@ -123,7 +134,7 @@ def liquor_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def store_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, bottles, dollars and litres per store and year."""
     return (
-        _dated_lines(spark, folder)
+        dated_lines(spark, folder, "store", "bottles_sold", "sale_dollars", "volume_sold_liters")
         .groupBy("store", F.year("sale_date").alias("year"))
         .agg(
             F.count("*").alias("lines"),
@@ -137,10 +148,11 @@ def store_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def top_stores_per_county(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` stores with the highest sales per county and year, ties kept."""
     county = F.trim("county")
+    lines = sales(spark, folder).where((F.col("state") == HOME_STATE) & county.isNotNull()).select(
+        "invoice_item", parse_sale_date("date").alias("sale_date"), title_case(county).alias("county"), "store",
+        "sale_dollars").where(F.col("sale_date").isNotNull()).distinct()
     per_store = (
-        _dated_lines(spark, folder)
-        .where(F.col("in_state") & county.isNotNull())
-        .groupBy(title_case(county).alias("county"), F.year("sale_date").alias("year"), "store")
+        lines.groupBy("county", F.year("sale_date").alias("year"), "store")
         .agg(F.coalesce(F.sum("sale_dollars"), F.lit(0.0)).alias("sales"))
     )
     w = Window.partitionBy("county", "year").orderBy(F.desc("sales"))
@@ -151,10 +163,11 @@ def top_stores_per_county(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def county_sale_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of line amounts per county and year (rank error 1/accuracy)."""
-    lines = _dated_lines(spark, folder).where(F.col("sale_dollars").isNotNull() & F.col("county").isNotNull())
+    lines = dated_lines(spark, folder, title_case(F.lower(F.trim("county"))).alias("county"), "sale_dollars").where(
+        F.col("sale_dollars").isNotNull() & F.col("county").isNotNull())
     q = F.percentile_approx("sale_dollars", [0.25, 0.5, 0.75], accuracy)
     return (
-        lines.groupBy(title_case(F.lower(F.trim("county"))).alias("county"), F.year("sale_date").alias("year"))
+        lines.groupBy("county", F.year("sale_date").alias("year"))
         .agg(q.alias("_q"), F.count("*").alias("n"))
         .select("county", "year", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "n")
     )
@@ -186,7 +199,7 @@ def liquor_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def liquor_late_lines_report(spark: SparkSession, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per month of arrival: all lines, late lines and the longest delay in days."""
-    lines = _dated_lines(spark, folder)
+    lines = dated_lines(spark, folder, "loaded_at")
     load_date = utc_date("loaded_at")
     lag = F.datediff(load_date, F.col("sale_date"))
     return (
