@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table ``crossing`` will broadcast; beyond it a product is
-# almost certainly a mistake in the recipe rather than a panel.
-MAX_DIMENSION_ROWS = 1_000_000
+# Most distinct values a panel dimension may have when it is spread onto every
+# row of another dimension; beyond it the panel is almost certainly a mistake.
+MAX_DIMENSION_VALUES = 100_000
 
 
 def gather(df: DataFrame, ids: Sequence[str], values: Sequence[str], key: str = "key", value: str = "value",
@@ -44,31 +44,28 @@ def spread(df: DataFrame, ids: Sequence[str], key: str, value: str, keys: Sequen
     return wide
 
 
-def crossing(left: DataFrame, right: DataFrame, max_right_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Product of two deduplicated dimension tables (a panel's grid).
+def with_every_value(left: DataFrame, right: DataFrame, column: str,
+                     max_values: int = MAX_DIMENSION_VALUES) -> DataFrame:
+    """Every distinct row of ``left`` once for each distinct value of ``right[column]``.
 
-    The right side is counted and must stay under ``max_right_rows``; it is then
-    broadcast, so the left side is never shuffled. The output size is the panel
-    size the caller asked for.
+    The values are counted first (at most ``max_values``, else an error), then
+    written into the plan as a literal array and exploded onto ``left``: the
+    left side is never shuffled and no Cartesian join is planned. The output
+    size is the panel size the caller asked for.
     """
-    right = right.distinct()
-    n = right.count()
-    if n > max_right_rows:
-        raise ValueError(f"crossing: dimension of {n} rows exceeds {max_right_rows}")
-    return left.distinct().join(F.broadcast(right), how="cross")
+    values = [r[0] for r in right.select(column).distinct().limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        raise ValueError(f"with_every_value: more than {max_values} values of {column}")
+    dtype = right.schema[column].dataType
+    literal = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype.simpleString()}>")
+    return left.distinct().select("*", F.explode(literal).alias(column))
 
 
-def complete_panel(df: DataFrame, dims: Sequence[Sequence[str]], fill: dict) -> DataFrame:
-    """Add missing combinations of observed dimension values, filled with ``fill``.
+def complete_panel(df: DataFrame, dims: Sequence[str], along: str, fill: dict) -> DataFrame:
+    """Add every combination of the rows of ``dims`` with the observed values of ``along``.
 
-    ``dims`` groups columns that vary together (a county id with its name); the
-    grid is their product, and existing nulls in the filled columns are filled
-    as well.
+    Missing combinations get ``fill``, and existing nulls in the filled columns
+    are filled as well.
     """
-    grid = None
-    for group in dims:
-        d = df.select(*group).distinct()
-        grid = d if grid is None else crossing(grid, d)
-    keys = [c for group in dims for c in group]
-    out = grid.join(df, keys, "left")
-    return out.fillna(fill)
+    grid = with_every_value(df.select(*dims), df.where(F.col(along).isNotNull()), along)
+    return grid.join(df, [*dims, along], "left").fillna(fill)

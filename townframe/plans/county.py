@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from townframe.functions.dates import parse_mdy
 from townframe.functions.text import strip_suffix, title_case
-from townframe.operators.reshape import crossing, gather
+from townframe.operators.reshape import gather, with_every_value
 from townframe.sources.tables import read_table
 
 MEDICAID_MEASURES = ("medneedy_elig", "medneedy_recip", "medneedy_pmt")
@@ -35,8 +35,7 @@ def medicaid_panel_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Every county x observed month, each report its own row, gaps as zeros."""
     reports = _medicaid_reports(spark, folder)
     counties = reports.groupBy("county_fip").agg(F.min("county").alias("county"))
-    months = reports.where(F.col("month").isNotNull()).select("month").distinct()
-    grid = crossing(counties, months)
+    grid = with_every_value(counties, reports.where(F.col("month").isNotNull()), "month")
     joined = grid.join(reports.drop("county"), ["county_fip", "month"], "left")
     return joined.select(
         "county_fip",
