@@ -70,6 +70,11 @@ def quarantine(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def liquor_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sale lines held back from the clean table because their date is missing or bad."""
+    return quarantine(sales(spark, folder))
+
+
 def land_liquor_sales(spark: SparkSession, folder: str, target: str) -> dict[str, int]:
     """Publish the clean table and its quarantine under ``target``, replacing earlier versions.
 
