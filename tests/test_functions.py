@@ -63,7 +63,7 @@ def test_trauma_level(spark):
     assert got == [2, 5, 5, 5]
 
 
-def test_vincenty_reference_line(spark):
+def test_vincenty_published_line(spark):
     # Vincenty's published test line (Flinders Peak to Buninyong): 54 972.271 m
     def dms(d, m, s):
         return (abs(d) + m / 60 + s / 3600) * (1 if d >= 0 else -1)

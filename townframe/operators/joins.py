@@ -30,8 +30,8 @@ def lookup_left_join(df: DataFrame, lookup: DataFrame, on: dict[str, str],
 def natural_left_joins(base: DataFrame, others: Sequence[DataFrame], null_safe: bool = True) -> DataFrame:
     """Left-join each table in turn on all column names it shares with the result so far.
 
-    With ``null_safe`` a null key matches a null key (``<=>``), as the source
-    scripts' joins did; keys keep the left side's values.
+    With ``null_safe`` a null key matches a null key (``<=>``), so rows with
+    missing keys still find their partners; keys keep the left side's values.
     """
     out = base
     for other in others:

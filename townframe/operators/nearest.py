@@ -145,10 +145,12 @@ def nearest_join(
             *okeys, F.col(origin_lat).alias("_olat"), F.col(origin_lon).alias("_olon"),
         )
         .dropDuplicates(okeys)
+        .persist()
     )
+    # both inputs are read by the size statistics and by every level
     t = targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull()).select(
         *tkeys, *cats, cat_key.alias("_ck"), F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"),
-    )
+    ).persist()
     first = _category_sizes(o, t, per_cell)
     out_cols = [*okeys, *cats, *tkeys, "dist_m"]
     if not first:
