@@ -96,3 +96,24 @@ def test_aggregate_helpers(spark):
     assert [r[0] for r in names.select(label).collect()] == ["expense", "revenue", "other"]
     pc = tables.per_capita(spark.createDataFrame([(10.0, 0.0), (10.0, 5.0)], "rev_a double, pop double"), "^rev_", "pop", fill=0.0)
     assert [r.rev_a_pc for r in pc.collect()] == [0.0, 2.0]
+
+
+def test_profile_equals_pandas(spark):
+    import math
+
+    import pandas as pd
+
+    from townframe.plans.catalog import profile
+
+    rows = [(1.0, "ab", 3), (float("nan"), None, 3), (None, "abcd", 5), (4.0, "ab", None), (4.0, "", 7)]
+    df = spark.createDataFrame(rows, "x double, s string, k bigint")
+    got = {r.column_name: r for r in profile(df).collect()}
+    x = pd.Series([1.0, 4.0, 4.0])
+    assert (got["x"].n_missing, got["x"].n_distinct) == (2, 3)
+    assert math.isclose(got["x"].mean, x.mean()) and math.isclose(got["x"].sd, x.std())
+    assert (got["x"].min, got["x"].p25, got["x"].p50, got["x"].p75, got["x"].max) == (1.0, 2.5, 4.0, 4.0, 4.0)
+    assert (got["s"].n_missing, got["s"].n_distinct, got["s"].min_len, got["s"].max_len) == (1, 3, 0, 4)
+    k = pd.Series([3, 3, 5, 7])
+    assert (got["k"].n_missing, got["k"].n_distinct) == (1, 3) and math.isclose(got["k"].p50, k.median())
+    approx = {r.column_name: r for r in profile(df, exact_quantiles=False).collect()}
+    assert approx["x"].p50 == 4.0 and approx["s"].p50 is None

@@ -76,46 +76,60 @@ def normalize_column_names(spark: SparkSession, folder: str,
 def profile(df: DataFrame, exact_quantiles: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row per column: missing, distinct, numeric summary, string lengths.
 
-    Counts come from one aggregation over the table. Numeric columns are then
-    unpivoted to ``(column_name, value)`` and summarised per column, so each
-    column's quantiles are computed by its own task. With ``exact_quantiles``
-    the interpolated quantiles are exact (Spark's ``percentile``, which holds a
-    column's distinct values and their counts); otherwise
-    ``percentile_approx`` with the given accuracy bounds the memory.
+    The table is unpivoted to ``(column_name, value)`` (numeric columns as
+    doubles, the others as text) and every distinct value is counted once; a
+    partial aggregation before the shuffle shrinks low-cardinality columns to a
+    few rows per task. All figures come from those ``(value, count)`` rows:
+    missing values (null, and NaN for numbers), distinct non-null values,
+    count-weighted mean and sample deviation, extremes, string lengths, and
+    interpolated quantiles (Spark's ``percentile`` with the counts as
+    frequencies, exact; or ``percentile_approx`` when ``exact_quantiles`` is
+    False, which bounds the memory of a column with very many distinct values).
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, NumericType)]
     strings = [f.name for f in fields if isinstance(f.dataType, StringType)]
-    exprs = []
-    for f in fields:
-        c = F.col(f.name)
-        missing = c.isNull() | (F.isnan(c) if f.name in numeric else F.lit(False))
-        exprs += [F.sum(missing.cast("long")).alias(f"m_{f.name}"), F.count_distinct(c).alias(f"d_{f.name}")]
-        if f.name in strings:
-            exprs += [F.min(F.length(c)).alias(f"lo_{f.name}"), F.max(F.length(c)).alias(f"hi_{f.name}")]
-    wide = df.agg(*exprs)
-    stack = []
-    for f in fields:
-        lo = f"`lo_{f.name}`" if f.name in strings else "CAST(NULL AS INT)"
-        hi = f"`hi_{f.name}`" if f.name in strings else "CAST(NULL AS INT)"
-        stack.append(f"'{f.name}', `m_{f.name}`, `d_{f.name}`, {lo}, {hi}")
-    counts = wide.selectExpr(
-        f"stack({len(fields)}, {', '.join(stack)}) AS (column_name, n_missing, n_distinct, min_len, max_len)")
+    others = [f.name for f in fields if f.name not in numeric]
+    parts = []
     if numeric:
-        values = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot(
-            [], numeric, "column_name", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-        q = (F.percentile("value", [0.25, 0.5, 0.75]) if exact_quantiles
-             else F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy))
-        stats = values.groupBy("column_name").agg(
-            F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
-            q.alias("_q"), F.max("value").alias("max"))
-        stats = stats.select("column_name", "mean", "sd", "min", F.col("_q")[0].alias("p25"),
-                             F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
-        counts = counts.join(stats, "column_name", "left")
-    else:
-        for c in ("mean", "sd", "min", "p25", "p50", "p75", "max"):
-            counts = counts.withColumn(c, F.lit(None).cast("double"))
-    return counts.select(
+        nv = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot([], numeric, "column_name", "v")
+        counted = nv.groupBy("column_name", "v").agg(F.count("*").alias("n"))
+        bad = F.col("v").isNull() | F.isnan("v")
+        good_v = F.when(~bad, F.col("v"))
+        good_n = F.when(~bad, F.col("n"))
+        q = F.percentile(good_v, [0.25, 0.5, 0.75], good_n) if exact_quantiles else F.lit(None)
+        sums = counted.groupBy("column_name").agg(
+            F.sum(F.when(bad, F.col("n"))).alias("n_missing"),
+            F.count("v").alias("n_distinct"),
+            F.sum(good_n).alias("_k"), F.sum(good_v * good_n).alias("_s"), F.sum(good_v * good_v * good_n).alias("_ss"),
+            F.min(good_v).alias("min"), F.max(good_v).alias("max"), q.alias("_q"),
+        )
+        if not exact_quantiles:
+            approx = nv.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("column_name").agg(
+                F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_aq"))
+            sums = sums.drop("_q").join(approx, "column_name", "left").withColumnRenamed("_aq", "_q")
+        mean = F.col("_s") / F.col("_k")
+        var = F.when(F.col("_k") > 1, (F.col("_ss") - F.col("_k") * mean * mean) / (F.col("_k") - 1))
+        parts.append(sums.select(
+            "column_name", F.coalesce("n_missing", F.lit(0)).alias("n_missing"), "n_distinct", mean.alias("mean"),
+            F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd"), "min", F.col("_q")[0].alias("p25"),
+            F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+            F.lit(None).cast("int").alias("min_len"), F.lit(None).cast("int").alias("max_len")))
+    if others:
+        sv = df.select(*[F.col(c).cast("string").alias(c) for c in others]).unpivot([], others, "column_name", "s")
+        counted = sv.groupBy("column_name", "s").agg(F.count("*").alias("n"))
+        is_str = F.col("column_name").isin(*strings) if strings else F.lit(False)
+        sums = counted.groupBy("column_name").agg(
+            F.sum(F.when(F.col("s").isNull(), F.col("n"))).alias("n_missing"),
+            F.count("s").alias("n_distinct"),
+            F.min(F.length("s")).alias("_lo"), F.max(F.length("s")).alias("_hi"),
+        )
+        parts.append(sums.select(
+            "column_name", F.coalesce("n_missing", F.lit(0)).alias("n_missing"), "n_distinct",
+            *[F.lit(None).cast("double").alias(c) for c in ("mean", "sd", "min", "p25", "p50", "p75", "max")],
+            F.when(is_str, F.col("_lo")).alias("min_len"), F.when(is_str, F.col("_hi")).alias("max_len")))
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select(
         "column_name", F.col("n_missing").cast("bigint"), F.col("n_distinct").cast("bigint"), "mean", "sd", "min",
         "p25", "p50", "p75", "max", F.col("min_len").cast("int"), F.col("max_len").cast("int"))
 
