@@ -189,16 +189,18 @@ def store_distinct_items_approx(spark: SparkSession, folder: str, rsd: float = 0
 def liquor_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines that occur more than once, and whether all copies are equal.
 
-    All copies are equal exactly when the smallest and largest whole-row structs
-    of the group agree, which one partial aggregation can decide.
+    Rows are first counted per distinct whole row, then per invoice line: the
+    line repeats when its rows add up to more than one, and its copies are all
+    equal when it has a single distinct row. Both steps are hash aggregations
+    with partial aggregation before the shuffle.
     """
     raw = sales(spark, folder)
-    row = F.struct(*raw.columns)
+    variants = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
     return (
-        raw.groupBy("invoice_item")
-        .agg(F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        variants.groupBy("invoice_item")
+        .agg(F.sum("_n").alias("copies"), F.count("*").alias("_variants"))
         .where(F.col("copies") > 1)
-        .select("invoice_item", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select("invoice_item", F.col("copies").cast("bigint"), (F.col("_variants") == 1).alias("identical"))
     )
 
 
