@@ -196,3 +196,23 @@ GROUP BY 1
 
 # Reference SQL (DuckDB) for the ZIP population table.
 ZIP_POPULATION_SQL = "SELECT area_code AS zip5, pop_2010 FROM area_shapes WHERE layer = 'zip'"
+
+# Reference SQL (DuckDB) for the typed office rows.
+POST_OFFICES_CLEAN_SQL = r"""
+WITH l AS (SELECT file_name, line_no, string_split(text, chr(9)) AS f FROM post_office_lines WHERE line_no > 2),
+p AS (SELECT file_name, line_no, len(f) AS n,
+             CASE WHEN len(f) = 4 THEN trim(f[1]) END AS own_zip,
+             CASE WHEN len(f) = 4 THEN f[2] WHEN len(f) = 3 THEN f[1] END AS name,
+             CASE WHEN len(f) = 4 THEN f[3] WHEN len(f) = 3 THEN f[2] END AS est,
+             CASE WHEN len(f) = 4 THEN f[4] WHEN len(f) = 3 THEN f[3] END AS disc
+      FROM l WHERE len(f) IN (3, 4)),
+z AS (SELECT a.*, CASE WHEN a.n = 4 THEN a.own_zip ELSE b.own_zip END AS zraw
+      FROM p a LEFT JOIN p b ON a.file_name = b.file_name AND b.line_no = a.line_no - 1)
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(substr(trim(zraw), 1, 5), '[0-9]{5}') THEN substr(trim(zraw), 1, 5) END AS zip5,
+       trim(regexp_replace(name, ' \(1\)\s*$', '')) AS post_office,
+       try_strptime(trim(est), '%m/%d/%Y')::DATE AS established,
+       try_strptime(trim(disc), '%m/%d/%Y')::DATE AS discontinued,
+       trim(coalesce(disc, '')) = '' AS active
+FROM z
+"""
