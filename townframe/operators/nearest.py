@@ -85,28 +85,31 @@ def level_size(first: float, level: int) -> float:
 
 
 def _category_sizes(o: DataFrame, t: DataFrame, per_cell: float) -> dict[str, float]:
-    """First-level cell size per category key, from two small aggregations.
+    """First-level cell size per category key, from one small aggregation.
 
     A category's cells are sized for about ``per_cell`` of its targets over the
     joint extent of origins and all targets, so a category with very few
     targets gets large cells and settles at once. The per-category table is
     collected only after its row count is checked against ``MAX_CATEGORIES``.
     """
-    stats = t.groupBy("_ck").agg(
-        F.count("*").alias("n"),
-        F.min("_tlat").alias("lat0"), F.max("_tlat").alias("lat1"),
-        F.min("_tlon").alias("lon0"), F.max("_tlon").alias("lon1"),
-    )
-    rows = stats.limit(MAX_CATEGORIES + 1).collect()
+    def extent(df: DataFrame, lat: str, lon: str, *keys) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count("*").alias("n"), F.min(lat).alias("lat0"), F.max(lat).alias("lat1"),
+                                     F.min(lon).alias("lon0"), F.max(lon).alias("lon1"))
+
+    # target statistics per category and the origins' extent, in one job
+    stats = extent(t, "_tlat", "_tlon", "_ck").withColumn("_origin", F.lit(False)).unionByName(
+        extent(o, "_olat", "_olon").withColumns({"_ck": F.lit(None).cast("string"), "_origin": F.lit(True)}))
+    collected = stats.limit(MAX_CATEGORIES + 2).collect()
+    rows = [r for r in collected if not r["_origin"]]
     if len(rows) > MAX_CATEGORIES:
         raise ValueError(f"nearest_join: more than {MAX_CATEGORIES} target categories")
     if not rows:
         return {}
-    ext = o.agg(F.min("_olat"), F.max("_olat"), F.min("_olon"), F.max("_olon")).first()
-    lat0 = min([r["lat0"] for r in rows] + [v for v in (ext[0],) if v is not None])
-    lat1 = max([r["lat1"] for r in rows] + [v for v in (ext[1],) if v is not None])
-    lon0 = min([r["lon0"] for r in rows] + [v for v in (ext[2],) if v is not None])
-    lon1 = max([r["lon1"] for r in rows] + [v for v in (ext[3],) if v is not None])
+    ext = [r for r in collected if r["_origin"]][0]
+    lat0 = min([r["lat0"] for r in rows] + [v for v in (ext["lat0"],) if v is not None])
+    lat1 = max([r["lat1"] for r in rows] + [v for v in (ext["lat1"],) if v is not None])
+    lon0 = min([r["lon0"] for r in rows] + [v for v in (ext["lon0"],) if v is not None])
+    lon1 = max([r["lon1"] for r in rows] + [v for v in (ext["lon1"],) if v is not None])
     return {r["_ck"]: first_cell_size(r["n"], lat1 - lat0, lon1 - lon0, per_cell) for r in rows}
 
 
