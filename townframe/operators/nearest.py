@@ -99,7 +99,7 @@ def _category_sizes(o: DataFrame, t: DataFrame, per_cell: float) -> dict[str, fl
     # target statistics per category and the origins' extent, in one job
     stats = extent(t, "_tlat", "_tlon", "_ck").withColumn("_origin", F.lit(False)).unionByName(
         extent(o, "_olat", "_olon").withColumns({"_ck": F.lit(None).cast("string"), "_origin": F.lit(True)}))
-    collected = stats.limit(MAX_CATEGORIES + 2).collect()
+    collected = stats.coalesce(1).limit(MAX_CATEGORIES + 2).collect()
     rows = [r for r in collected if not r["_origin"]]
     if len(rows) > MAX_CATEGORIES:
         raise ValueError(f"nearest_join: more than {MAX_CATEGORIES} target categories")
