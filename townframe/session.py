@@ -7,12 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "townframe") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "townframe",
+                  advisory_partition_bytes: str = "128m") -> SparkSession:
     """A session tuned for the recipes: AQE on, UI off, UTC session time zone.
 
-    On a cluster, pass ``master=None`` and let ``spark-submit`` decide; the
-    shuffle partition count should then be sized to the data (AQE coalesces
-    small partitions and splits skewed ones at run time).
+    On a cluster, pass ``master=None`` and let ``spark-submit`` decide, and size
+    ``shuffle_partitions`` to the largest shuffle (sale lines: about its input
+    bytes / 128 MB, e.g. tens of thousands at 100 TB); AQE then coalesces small
+    partitions toward ``advisory_partition_bytes`` and splits skewed ones (one
+    store holds a tenth of all sale lines) at run time. Set
+    ``spark.checkpoint.dir`` to a shared folder: the iterative jobs cut their
+    lineage there.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
