@@ -147,7 +147,10 @@ def nearest_join(
         .select(
             *okeys, F.col(origin_lat).alias("_olat"), F.col(origin_lon).alias("_olon"),
         )
-        .dropDuplicates(okeys)
+        # one point per origin key; should a key carry several, the smallest wins, deterministically
+        .groupBy(*okeys)
+        .agg(F.min(F.struct("_olat", "_olon")).alias("_p"))
+        .select(*okeys, "_p._olat", "_p._olon")
         .persist()
     )
     # both inputs are read by the size statistics and by every level
