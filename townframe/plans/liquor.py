@@ -260,3 +260,35 @@ LIQUOR_DUPLICATE_LINES_SQL = """
 SELECT invoice_item, count(*) AS copies, count(DISTINCT liquor_sales) = 1 AS identical
 FROM liquor_sales GROUP BY invoice_item HAVING count(*) > 1
 """
+
+
+def _title_sql(x: str) -> str:
+    """DuckDB expression title-casing ``x`` the way ``title_case`` does (spaces and hyphens start words)."""
+    return ("array_to_string(list_transform(string_split(lower(" + x + "), ' '), lambda w: array_to_string("
+            "list_transform(string_split(w, '-'), lambda p: upper(left(p, 1)) || substr(p, 2)), '-')), ' ')")
+
+
+_SALE_DATE_SQL = """CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T')
+                 THEN try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d')
+                 ELSE try_strptime(trim(date), '%m/%d/%Y') END"""
+
+# Reference SQL (DuckDB) for the yearly medians of stores and sales per town.
+LIQUOR_SALES_BY_CITY_SQL = f"""
+WITH d AS (SELECT DISTINCT invoice_item, {_SALE_DATE_SQL} AS sd, {_title_sql("trim(city)")} AS city, store, sale_dollars
+           FROM liquor_sales WHERE state = 'ST'),
+y AS (SELECT city, year(sd) AS yr, count(DISTINCT store) AS stores, coalesce(sum(sale_dollars), 0) AS sales
+      FROM d WHERE sd IS NOT NULL GROUP BY 1, 2)
+SELECT city, median(stores)::DOUBLE AS median_stores, median(sales)::DOUBLE AS median_sales, count(*) AS n_years
+FROM y GROUP BY city
+"""
+
+# Reference SQL (DuckDB) for the ten largest stores per county and year, ties kept.
+TOP_STORES_PER_COUNTY_SQL = f"""
+WITH d AS (SELECT DISTINCT invoice_item, {_SALE_DATE_SQL} AS sd, {_title_sql("trim(county)")} AS county, store,
+                  sale_dollars
+           FROM liquor_sales WHERE state = 'ST' AND county IS NOT NULL),
+s AS (SELECT county, CAST(year(sd) AS INTEGER) AS year, store, coalesce(sum(sale_dollars), 0) AS sales
+      FROM d WHERE sd IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY county, year ORDER BY sales DESC) AS INTEGER) AS rank FROM s)
+SELECT county, year, store, sales, rank FROM r WHERE rank <= 10
+"""
