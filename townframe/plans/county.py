@@ -74,8 +74,8 @@ def _aid_by_county(spark: SparkSession, folder: str, program: str, measures: dic
     counties = (
         read_table(spark, folder, "area_shapes")
         .where(F.col("layer") == "county")
-        .select(F.lower(F.trim("name")).alias("_k"), F.col("area_code").alias("county_fips"))
-        .dropDuplicates(["_k"])
+        .groupBy(F.lower(F.trim("name")).alias("_k"))
+        .agg(F.min("area_code").alias("county_fips"))
     )
     rows = aid.select(
         F.lower(F.trim("county_name")).alias("_k"),
@@ -159,3 +159,26 @@ WITH a AS (
 SELECT program, county_name, cy, month, measure, value
 FROM (FROM a UNPIVOT INCLUDE NULLS (value FOR measure IN (cases, households, recipients, grants, allotments)))
 """
+
+
+def _aid_sql(program: str, measures: dict[str, str]) -> str:
+    from townframe.plans.liquor import _title_sql
+
+    nan_free = ", ".join(
+        f"CASE WHEN lower(CAST({m} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {m} END AS {m}" for m in measures)
+    medians = ", ".join(f"median({m})::DOUBLE AS {out}" for m, out in measures.items())
+    return f"""
+WITH c AS (SELECT lower(trim(name)) AS k, min(area_code) AS county_fips FROM area_shapes WHERE layer = 'county' GROUP BY 1),
+a AS (SELECT lower(trim(county_name)) AS k, {_title_sql("lower(trim(county_name))")} AS county_name, cy, {nan_free}
+      FROM aid_monthly WHERE program = '{program}')
+SELECT a.county_name, min(c.county_fips) AS county_fips, a.cy, {medians}
+FROM a LEFT JOIN c ON a.k = c.k GROUP BY a.county_name, a.cy
+"""
+
+
+# Reference SQL (DuckDB) for yearly family-aid medians per county.
+FAMILY_AID_BY_COUNTY_SQL = _aid_sql("family", {"cases": "avg_cases", "recipients": "avg_recipients", "grants": "avg_grants"})
+
+# Reference SQL (DuckDB) for yearly food-aid medians per county.
+FOOD_AID_BY_COUNTY_SQL = _aid_sql(
+    "food", {"households": "med_households", "recipients": "med_recipients", "allotments": "med_allotments"})
