@@ -139,3 +139,57 @@ SELECT county, (min(lon) + max(lon)) / 2 AS lon, (min(lat) + max(lat)) / 2 AS la
        count(DISTINCT (lon, lat)) AS n_points
 FROM p GROUP BY county
 """
+
+
+def _normalize_sql(x: str) -> str:
+    """DuckDB expression applying the place-name rules of ``normalize_place_name`` to ``x``."""
+    from townframe.plans.liquor import _title_sql
+
+    s = _title_sql(f"trim(replace({x}, ' (pt.)', ''))")
+    s = f"regexp_replace({s}, '\\pP', '', 'g')"
+    for a, b in (("St ", "Saint "), ("Ft ", "Fort "), ("Mt ", "Mount "), ("MelcherDallas", "Melcher-Dallas")):
+        s = f"replace({s}, '{a}', '{b}')"
+    s = f"regexp_replace({s}, '^Saint ', 'St. ')"
+    return f"(CASE WHEN regexp_matches(({s}), '^Mc[a-z]') THEN 'Mc' || upper(substr(({s}), 3, 1)) || substr(({s}), 4) ELSE ({s}) END)"
+
+
+_POINT_RE = r"'^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$'"
+
+# Reference SQL (DuckDB) for the canonical name of every raw town spelling.
+NORMALIZE_PLACE_NAMES_SQL = f"""
+WITH r AS (SELECT geo_name AS raw FROM city_population UNION SELECT city FROM liquor_sales
+           UNION SELECT hq_city FROM fire_departments UNION SELECT city FROM hospitals
+           UNION SELECT community FROM child_care_providers UNION SELECT mailing_city FROM schools
+           UNION SELECT city FROM town_survey)
+SELECT raw, {_normalize_sql("raw")} AS name, contains(raw, ' (pt.)') AS partial FROM r WHERE raw IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for active child care slots per normalized town.
+CHILD_CARE_CAPACITY_BY_TOWN_SQL = f"""
+SELECT {_normalize_sql("community")} AS town, CAST(coalesce(sum(provider_capacity), 0) AS BIGINT) AS capacity,
+       count(*) AS providers
+FROM child_care_providers WHERE lower(trim(is_active_ccaprovider)) = 'yes' GROUP BY 1
+"""
+
+_PARTS_SQL = f"""
+  SELECT fips, county, geo_name, {_normalize_sql("geo_name")} AS name, CAST(substr(year, 1, 4) AS INTEGER) AS year,
+         CASE WHEN regexp_matches(primary_point, {_POINT_RE}) THEN CAST(regexp_extract(primary_point, {_POINT_RE}, 1) AS DOUBLE) END AS lon,
+         CASE WHEN regexp_matches(primary_point, {_POINT_RE}) THEN CAST(regexp_extract(primary_point, {_POINT_RE}, 2) AS DOUBLE) END AS lat,
+         estimate
+  FROM city_population WHERE NOT starts_with(lower(trim(geo_name)), 'balance of')"""
+
+# Reference SQL (DuckDB) for populations per town and year, summing county parts.
+CITY_POPULATION_CLEAN_SQL = f"""
+WITH p AS ({_PARTS_SQL}),
+m AS (SELECT fips, county, name, year, lon, lat, median(estimate)::DOUBLE AS part FROM p GROUP BY ALL)
+SELECT fips, name, year, lon, lat, sum(part) AS population FROM m GROUP BY fips, name, year, lon, lat
+"""
+
+# Reference SQL (DuckDB) for each town's county: its least populous part in its latest year.
+TOWN_COUNTY_SQL = f"""
+WITH p AS ({_PARTS_SQL}),
+l AS (SELECT fips, max(year) AS year FROM p GROUP BY fips)
+SELECT fips, arg_min(name, (estimate, trim(regexp_replace(trim(county), ' County$', '')))) AS name,
+       arg_min(trim(regexp_replace(trim(county), ' County$', '')), (estimate, trim(regexp_replace(trim(county), ' County$', '')))) AS county
+FROM p JOIN l USING (fips, year) GROUP BY fips
+"""
