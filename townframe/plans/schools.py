@@ -84,3 +84,28 @@ def same_city_school_distance(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("dist_mi") == F.col("_min"))
         .select("fips", "district", "public", "band", "district_school_id", "dist_mi")
     )
+
+
+def _grade_sql(g: str) -> str:
+    return (f"CASE WHEN upper(trim({g})) IN ('PK', 'K') THEN 0 "
+            f"WHEN regexp_full_match(upper(trim({g})), '[0-9]{{1,2}}') THEN CAST(trim({g}) AS INTEGER) END")
+
+
+_POINT_RE = r"'^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$'"
+_BANDS_SQL = ", ".join(
+    f"{{'band': '{name}', 'n': least(e, {hi}) - greatest(s, {lo}) + 1}}" for name, lo, hi in GRADE_BANDS)
+
+# Reference SQL (DuckDB) for located schools with one row per grade band served.
+SCHOOLS_CLEAN_SQL = f"""
+WITH g AS (
+  SELECT district_school_id, district_name IS NOT NULL AS public, mailing_city,
+         CAST(regexp_extract(physical_location, {_POINT_RE}, 1) AS DOUBLE) AS lon,
+         CAST(regexp_extract(physical_location, {_POINT_RE}, 2) AS DOUBLE) AS lat,
+         {_grade_sql("grade_start")} AS s, {_grade_sql("grade_end")} AS e
+  FROM schools WHERE regexp_matches(physical_location, {_POINT_RE})),
+t AS (SELECT *, list_filter([{_BANDS_SQL}], lambda x: x.n > 0) AS touched FROM g WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e),
+c AS (SELECT *, CASE WHEN len(touched) < 2 THEN touched
+                     WHEN len(list_filter(touched, lambda x: x.n >= 2)) > 0 THEN list_filter(touched, lambda x: x.n >= 2)
+                     ELSE [touched[1]] END AS chosen FROM t)
+SELECT district_school_id, public, unnest(list_transform(chosen, lambda x: x.band)) AS band, lon, lat, mailing_city FROM c
+"""
