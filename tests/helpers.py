@@ -26,7 +26,7 @@ def _norm(v, digits):
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, pd.Timestamp):
-        return v.date() if v.hour == v.minute == v.second == 0 else v.to_pydatetime()
+        return v.date() if v.hour == v.minute == v.second == v.microsecond == 0 else v.to_pydatetime()
     return v
 
 

@@ -292,3 +292,16 @@ s AS (SELECT county, CAST(year(sd) AS INTEGER) AS year, store, coalesce(sum(sale
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY county, year ORDER BY sales DESC) AS INTEGER) AS rank FROM s)
 SELECT county, year, store, sales, rank FROM r WHERE rank <= 10
 """
+
+_POINT_RE = r"'^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$'"
+
+# Reference SQL (DuckDB) for the clean, typed sale-line table.
+INGEST_LIQUOR_SALES_SQL = f"""
+SELECT DISTINCT invoice_item, CAST({_SALE_DATE_SQL} AS DATE) AS sale_date, store, {_title_sql("trim(city)")} AS city,
+       CASE WHEN regexp_full_match(substr(trim(zipcode), 1, 5), '[0-9]{{5}}') THEN substr(trim(zipcode), 1, 5) END AS zip5,
+       CASE WHEN regexp_matches(store_location, {_POINT_RE}) THEN CAST(regexp_extract(store_location, {_POINT_RE}, 1) AS DOUBLE) END AS lon,
+       CASE WHEN regexp_matches(store_location, {_POINT_RE}) THEN CAST(regexp_extract(store_location, {_POINT_RE}, 2) AS DOUBLE) END AS lat,
+       state = 'ST' AS in_state, bottles_sold, sale_dollars, volume_sold_liters,
+       CAST(timezone('UTC', loaded_at) AS TIMESTAMP) AS loaded_at
+FROM liquor_sales
+"""
