@@ -216,3 +216,9 @@ SELECT file_name, line_no,
        trim(coalesce(disc, '')) = '' AS active
 FROM z
 """
+
+# Reference SQL (DuckDB) for office list lines matching neither layout.
+POST_OFFICE_REJECTS_SQL = """
+SELECT file_name, line_no, text, 'expected 3 or 4 tab-separated fields' AS reason
+FROM post_office_lines WHERE line_no > 2 AND len(string_split(text, chr(9))) NOT IN (3, 4)
+"""

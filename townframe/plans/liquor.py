@@ -305,3 +305,10 @@ SELECT DISTINCT invoice_item, CAST({_SALE_DATE_SQL} AS DATE) AS sale_date, store
        CAST(timezone('UTC', loaded_at) AS TIMESTAMP) AS loaded_at
 FROM liquor_sales
 """
+
+# Reference SQL (DuckDB) for the quarantined sale lines.
+LIQUOR_SALES_QUARANTINE_SQL = f"""
+SELECT DISTINCT invoice_item, date,
+       CASE WHEN date IS NULL THEN 'missing date' ELSE 'unparseable date' END AS reason
+FROM liquor_sales WHERE ({_SALE_DATE_SQL}) IS NULL
+"""
