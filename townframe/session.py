@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,16 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared folder and is used as is. Only when
-    it is unset (a local session, as in tests) a fresh local folder is created
-    and registered.
+    On a cluster this setting must name a folder that all executors share; without
+    it the jobs that cut their lineage there stop with an error. A local session,
+    whose executor is the driver itself, gets a fresh local folder instead.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not current:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="townframe-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
-        return current
-    if spark.sparkContext.getCheckpointDir():
-        return spark.sparkContext.getCheckpointDir()
-    folder = tempfile.mkdtemp(prefix="townframe-ckpt-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return current
