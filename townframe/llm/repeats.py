@@ -26,7 +26,6 @@ from townframe.llm.spans import Hashes, runs, text_codes, word_codes
 #: Bytes of text hashed at a time, and windows compared in one bucket.
 _SLICE = 1 << 20
 _BUCKET = 1 << 18
-_RUN = "struct<start:int,count:int>"
 
 
 @dataclass(frozen=True)
@@ -80,78 +79,111 @@ def text_runs(docs: DataFrame, unit: Unit) -> DataFrame:
     return docs.mapInArrow(cut, "doc long, tag long, start int, count int, anchor long, content long")
 
 
-def later(string: np.ndarray, doc: np.ndarray, tag: np.ndarray, start: np.ndarray, within: bool) -> np.ndarray:
-    """Which of the strings also stand in an earlier place: a smaller doc or, ``within``, any earlier one."""
-    order = np.lexsort((start, tag, doc, string))
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = string[order][1:] != string[order][:-1]
-    lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
+def later(string: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of the strings also stand in a place with a smaller number."""
+    order = np.argsort(string)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = string[order][1:] != string[order][:-1]
+    first = np.minimum.reduceat(place[order], np.flatnonzero(new)) if len(order) else place
     repeated = np.zeros(len(order), dtype=bool)
-    repeated[order] = doc[order] != doc[lead]
-    if within:
-        repeated[order] |= (tag[order] != tag[lead]) | (start[order] != start[lead])
+    repeated[order] = place[order] != first[np.cumsum(new) - 1]
     return repeated
 
 
-def _by_doc(doc: np.ndarray, tag: np.ndarray, start: np.ndarray) -> pd.DataFrame:
-    """(doc, tag, marks): the places of each text packed as 32-bit numbers."""
-    order = np.lexsort((start, tag, doc))
-    doc, tag, start = doc[order], tag[order], start[order].astype(np.int32)
-    new = np.ones(len(doc), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])
-    at = np.flatnonzero(new)
-    marks = [part.tobytes() for part in np.split(start, at[1:])] if len(at) else []
-    return pd.DataFrame({"doc": doc[at], "tag": tag[at], "marks": marks})
+def ranks(ids: np.ndarray, by_tag: bool) -> np.ndarray:
+    """Numbers the texts, whose (doc, tag) are the rows of ``ids``, in their order; equal ones share a number."""
+    order = np.lexsort((ids[1], ids[0]))
+    new = np.zeros(len(order), dtype=np.int64)
+    new[1:] = ids[0][order][1:] != ids[0][order][:-1]
+    if by_tag:
+        new[1:] |= ids[1][order][1:] != ids[1][order][:-1]
+    rank = np.zeros(len(order), dtype=np.int64)
+    rank[order] = np.cumsum(new)
+    return rank
+
+
+def places(unit: Unit, ids: np.ndarray, of: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A number for each string that rises with what counts as its place in the corpus."""
+    if not unit.within:
+        return ranks(ids, by_tag=False)[of]
+    return (ranks(ids, by_tag=True)[of] << 32) | start
+
+
+_PARCEL = ["number", "ids", "of", "start", "string"]
+_PARCEL_SCHEMA = "number int, ids binary, of binary, start binary, string binary"
+
+
+def parcels(number: np.ndarray, ids: np.ndarray, of: np.ndarray, start: np.ndarray, string: np.ndarray) -> pd.DataFrame:
+    """One row of packed places for each ``number`` they are sent to."""
+    order = np.argsort(number, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(number[order])) + 1) if len(order) else ():
+        own, index = np.unique(of[part], return_inverse=True)
+        rows.append((int(number[part[0]]), np.ascontiguousarray(ids[:, own]).tobytes(), index.astype(np.int32).tobytes(),
+                     start[part].astype(np.int32).tobytes(), string[part].tobytes()))
+    return pd.DataFrame(rows, columns=_PARCEL)
+
+
+def unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, of, start, string) of all parcels in a group."""
+    ids = [np.frombuffer(x, np.int64).reshape(2, -1) for x in group["ids"]]
+    before = np.cumsum([0, *(i.shape[1] for i in ids)])
+    of = np.concatenate([np.frombuffer(x, np.int32) + n for x, n in zip(group["of"], before, strict=False)])
+    start, string = (np.concatenate([np.frombuffer(x, kind) for x in group[name]])
+                     for name, kind in (("start", np.int32), ("string", np.int64)))
+    return np.concatenate(ids, axis=1), of, start.astype(np.int64), string
 
 
 def compare_windows(asked: DataFrame, unit: Unit, buckets: int) -> DataFrame:
-    """(doc, tag, marks): single windows, of the runs in the column ``asked``, that stand earlier too."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """(doc, tag, marks): single windows, of the runs in the column ``asked``, that stand earlier too.
+
+    ``marks`` packs their starts as 32-bit numbers. Windows go to buckets by content, what
+    is found goes back by text; strings repeated within a slice are settled there.
+    """
+    def home(ids: np.ndarray) -> np.ndarray:
+        return (ids[1].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in slices(batches):
             hashes, firsts = hashed(unit, data, ends)
-            lists = rows.column("asked")
-            of = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-            inner = lists.flatten()
-            start, count = (np.asarray(inner.field(i), dtype=np.int64) for i in range(2))
-            of, start = np.repeat(of, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            ids = np.stack([np.asarray(rows.column(c), dtype=np.int64) for c in ("doc", "tag")])
+            of, start, count = in_lists(rows.column("asked"))
+            first = np.cumsum(count) - count
+            start = np.repeat(start - first, count) + np.arange(count.sum())
+            of = np.repeat(of, count)
             string = hashes.of(firsts[of] + start, firsts[of] + start + unit.window).view(np.int64)
-            doc, tag = np.asarray(rows.column("doc"))[of], np.asarray(rows.column("tag"))[of]
-            known = later(string, doc, tag, start, unit.within)
-            yield _by_doc(doc[known], tag[known], start[known]).assign(bucket=-1)
-            string, of, start = string[~known], of[~known], start[~known]
-            bucket = string.view(np.uint64) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                if len(part):
-                    own, index = np.unique(of[part], return_inverse=True)
-                    ids = np.stack([np.asarray(rows.column(c), dtype=np.int64)[own] for c in ("doc", "tag")])
-                    yield pd.DataFrame({
-                        "bucket": [int(bucket[part[0]])], "string": [string[part].tobytes()], "ids": [ids.tobytes()],
-                        "index": [index.astype(np.int32).tobytes()], "start": [start[part].astype(np.int32).tobytes()]})
-
-    names = ["bucket", "doc", "tag", "marks", "string", "ids", "index", "start"]
-
-    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
-        for frame in spread(batches):
-            if len(frame):
-                columns = [pa.array(frame[n], t) if n in frame else pa.nulls(len(frame), t) for n, t in zip(names, types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+            known = later(string, places(unit, ids, of, start))
+            bucket = (string.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            # Numbers from zero up are buckets to compare in, those below are texts to report to.
+            number = np.where(known, -1 - home(ids)[of], bucket)
+            yield pa.RecordBatch.from_pandas(parcels(number, ids, of, start, string), pa.schema(
+                [("number", pa.int32()), *((name, pa.binary()) for name in _PARCEL[1:])]), preserve_index=False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        string = np.concatenate([np.frombuffer(x, np.int64) for x in group["string"]])
-        start = np.concatenate([np.frombuffer(x, np.int32) for x in group["start"]])
-        ids = [np.frombuffer(i, np.int64).reshape(2, -1)[:, np.frombuffer(x, np.int32)]
-               for i, x in zip(group["ids"], group["index"], strict=True)]
-        doc, tag = np.concatenate(ids, axis=1)
-        known = later(string, doc, tag, start, unit.within)
-        return _by_doc(doc[known], tag[known], start[known])
+        ids, of, start, string = unpacked(group)
+        known = later(string, places(unit, ids, of, start))
+        return parcels(-1 - home(ids)[of[known]], ids, of[known], start[known], string[known])
+
+    def report(group: pd.DataFrame) -> pd.DataFrame:
+        ids, of, start, _ = unpacked(group)
+        rank = ranks(ids, by_tag=True)
+        order = np.argsort(rank[of], kind="stable")
+        at = np.flatnonzero(np.diff(rank[of][order], prepend=-1))
+        marks = [part.astype(np.int32).tobytes() for part in np.split(start[order], at[1:])] if len(at) else []
+        return pd.DataFrame({"doc": ids[0][of[order[at]]], "tag": ids[1][of[order[at]]], "marks": marks})
 
-    schema = "bucket int, doc long, tag long, marks binary, string binary, ids binary, index binary, start binary"
-    dealt = written(asked.mapInArrow(as_batches, schema), "windows")
-    apart = dealt.where("bucket >= 0").select("bucket", "string", "ids", "index", "start")
-    found = apart.groupBy("bucket").applyInPandas(compare, "doc long, tag long, marks binary")
-    return dealt.where("bucket < 0").select("doc", "tag", "marks").unionByName(found)
+    dealt = written(asked.mapInArrow(spread, _PARCEL_SCHEMA), "windows")
+    found = dealt.where("number >= 0").groupBy("number").applyInPandas(compare, _PARCEL_SCHEMA)
+    told = dealt.where("number < 0").unionByName(found)
+    return told.groupBy("number").applyInPandas(report, "doc long, tag long, marks binary")
+
+
+def in_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, count) of all runs in a column of lists; null lists hold none."""
+    lengths = np.asarray(lists.value_lengths().fill_null(0), dtype=np.int64)
+    inner = lists.flatten()
+    start, count = (np.asarray(inner.field(i), dtype=np.int64) for i in range(2))
+    return np.repeat(np.arange(len(lists)), lengths), start, count
 
 
 def with_repeats(docs: DataFrame, unit: Unit) -> DataFrame:
@@ -167,32 +199,39 @@ def with_repeats(docs: DataFrame, unit: Unit) -> DataFrame:
     met = written(found.join(written(anchors, "anchors"), "anchor").drop("anchor"), "runs")
     place = F.struct("doc", "tag", "start") if unit.within else F.struct("doc")
     first = met.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    met = met.join(first.drop("times"), "content", "left")
+    # Written first, so that the join can split a content that very many texts share.
+    met = met.join(written(first.drop("times"), "firsts"), "content", "left")
     whole = F.col("first").isNotNull() & (F.col("first") != place)
     run = F.struct("start", "count")
     marked = written(met.where(whole | F.col("differs")).groupBy("doc", "tag").agg(
         F.collect_list(F.when(whole, run)).alias("whole"), F.collect_list(F.when(~whole, run)).alias("asked")), "marked")
     windows = marked.select(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, r: n + r["count"]))).first()[0]
     asked = docs.join(marked.where(F.size("asked") > 0).drop("whole"), ["doc", "tag"])
-    single = compare_windows(asked, unit, max(1, (windows or 0) // _BUCKET))
-    single = written(single.groupBy("doc", "tag").agg(F.collect_list("marks").alias("marks")), "marks")
+    single = written(compare_windows(asked, unit, max(1, (windows or 0) // _BUCKET)), "marks")
     return docs.join(marked.drop("asked"), ["doc", "tag"], "left").join(single, ["doc", "tag"], "left")
 
 
-def repeated_units(n: int, unit: Unit, whole, marks) -> np.ndarray:
-    """Which of a text's ``n`` units are covered by its repeated windows."""
-    change = np.zeros(n + 1, dtype=np.int64)
-    if whole:
-        start, count = np.array([(r["start"], r["count"]) for r in whole]).T
-        np.add.at(change, start, 1)
-        np.add.at(change, start + count + unit.window - 1, -1)
-    for packed in marks or ():
-        start = np.frombuffer(packed, dtype=np.int32)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + unit.window, -1)
+def repeated_units(rows: pa.RecordBatch, firsts: np.ndarray, unit: Unit) -> np.ndarray:
+    """Which units of the texts, laid end to end from ``firsts`` on, are covered by repeated windows."""
+    change = np.zeros(int(firsts[-1]) + 1, dtype=np.int32)
+    of, start, count = in_lists(rows.column("whole"))
+    marks = rows.column("marks").cast(pa.large_binary())
+    ends = np.frombuffer(marks.buffers()[1], dtype=np.int64)[marks.offset : marks.offset + len(marks) + 1]
+    single = np.frombuffer(marks.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]].view(np.int32)
+    of = np.concatenate([of, np.repeat(np.arange(len(marks)), np.diff(ends) // 4)])
+    start = firsts[of] + np.concatenate([start, single])
+    end = start + np.concatenate([count, np.ones(len(single), dtype=np.int64)]) + unit.window - 1
+    np.add.at(change, start, 1)
+    np.add.at(change, end, -1)
     return np.cumsum(change[:-1]) > 0
 
 
+def per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text's units."""
+    total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
+    return total[firsts[1:]] - total[firsts[:-1]]
+
+
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(doc, tag, text) for :func:`with_repeats`; null texts are empty, null keys come before all others."""
     body = F.coalesce(F.col(text), F.lit(""))

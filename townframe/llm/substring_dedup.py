@@ -10,13 +10,14 @@ The places found are then cut from the source text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townframe.llm.repeats import Unit, keyed_texts, repeated_units, with_repeats
+from townframe.llm.repeats import Unit, keyed_texts, per_text, repeated_units, slices, with_repeats
+from townframe.llm.spans import word_codes
 
 
 def without_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:
@@ -31,17 +32,26 @@ def without_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "te
     unit = Unit(words=True, window=window, anchor=max(1, window // 5), within=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, removed, kept = [], [], []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("text", "whole", "marks")), strict=True):
-                words = row[0].encode().split()
-                counts.append(len(words))
-                gone = repeated_units(len(words), unit, *row[1:]) if row[1] or row[2] else None
-                removed.append(0 if gone is None else int(gone.sum()))
-                kept.append(b" ".join(words if gone is None else compress(words, ~gone)).decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["doc", "n_words", "n_removed", "kept"])
+        for rows, data, ends in slices(batches):
+            apart = np.insert(data, ends[1:], 10)
+            _, start, end = word_codes(apart)
+            firsts = np.searchsorted(start, ends + np.arange(len(ends)))
+            gone = repeated_units(rows, firsts, unit)
+            # Each word that stays is copied with the blank behind it, but for a text's last.
+            stays = np.flatnonzero(~gone)
+            of = np.searchsorted(firsts, stays, side="right") - 1
+            last = np.append(of[1:] != of[:-1], True)[: len(of)]
+            apart[end] = 32
+            change = np.zeros(len(apart) + 2, dtype=np.int8)
+            change[start[stays]] += 1
+            change[end[stays] + 1 - last] -= 1
+            size = per_text(np.where(gone, 0, end - start + 1), firsts)
+            offsets = np.concatenate(([0], np.cumsum(np.maximum(size - 1, 0)))).astype(np.int32)
+            text = apart[np.cumsum(change[:-2]) > 0]
+            kept = pa.StringArray.from_buffers(rows.num_rows, pa.py_buffer(offsets), pa.py_buffer(text))
+            counts = np.diff(firsts), per_text(gone, firsts)
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), *map(pa.array, counts), kept],
+                                             names=["doc", "n_words", "n_removed", "kept"])
 
     marked = with_repeats(keyed_texts(docs, key, text), unit)
     result = marked.mapInArrow(cut, "doc long, n_words long, n_removed long, kept string")

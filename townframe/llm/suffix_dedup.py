@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townframe.llm.repeats import Unit, keyed_texts, repeated_units, with_repeats
+from townframe.llm.repeats import Unit, keyed_texts, per_text, repeated_units, slices, with_repeats
 
 
 def without_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 100) -> DataFrame:
@@ -32,19 +32,16 @@ def without_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "te
     unit = Unit(words=False, window=window, anchor=max(1, window // 3), within=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, removed, spans, kept = [], [], [], []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("text", "whole", "marks")), strict=True):
-                data, gone = row[0].encode(), None
-                if row[1] or row[2]:
-                    gone = repeated_units(len(data), unit, *row[1:])
-                sizes.append(len(data))
-                removed.append(0 if gone is None else int(gone.sum()))
-                spans.append(0 if gone is None else int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-                kept.append(data if gone is None else np.frombuffer(data, np.uint8)[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-                names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+        for rows, data, firsts in slices(batches):
+            gone = repeated_units(rows, firsts, unit)
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            begins[firsts[:-1][firsts[:-1] < len(gone)]] = gone[firsts[:-1][firsts[:-1] < len(gone)]]
+            ends = np.concatenate(([0], np.cumsum(per_text(~gone, firsts)))).astype(np.int32)
+            kept = pa.BinaryArray.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+            counts = np.diff(firsts), per_text(gone, firsts), per_text(begins, firsts)
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), *map(pa.array, counts), kept],
+                                             names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = with_repeats(keyed_texts(docs, key, text), unit)
     result = marked.mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
