@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 #: How byte-level vocabularies of this family cut text before encoding.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -196,7 +196,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str, text: str = "text")
     with open(vocabulary_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = docs.drop("ids", "decoded")
-    schema = StructType(list(kept.schema.fields)).add("ids", "array<int>").add("decoded", "string")
+    schema = StructType(list(kept.schema.fields)).add("ids", ArrayType(IntegerType())).add("decoded", "string")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
