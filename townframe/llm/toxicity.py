@@ -141,6 +141,16 @@ class Network:
                 self.p[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
 
 
+def best_cut(logit: np.ndarray, label: np.ndarray) -> float:
+    """The logit that parts most texts rightly, half-way between its neighbours."""
+    order = np.argsort(logit)
+    wrong = np.concatenate(([0], np.cumsum(2 * label[order] - 1)))
+    at = int(np.argmin(wrong))
+    below = logit[order[at - 1]] if at else logit[order[0]] - 1
+    above = logit[order[at]] if at < len(order) else logit[order[-1]] + 1
+    return float(below + above) / 2
+
+
 class ToxicityModel:
     """What the labelled rows say about words and grams, and the network over them."""
 
@@ -168,8 +178,12 @@ class ToxicityModel:
                 inputs.append(cut[:, top])
                 of.append(np.full(len(top), labels[i]))
         self.network = Network()
+        self.cut = 0.0
         if inputs:
-            self.network.fit(np.concatenate(inputs, axis=1), np.concatenate(of))
+            x, label = np.concatenate(inputs, axis=1), np.concatenate(of)
+            self.network.fit(x, label)
+            first = np.cumsum([0, *(i.shape[1] for i in inputs)])[:-1]
+            self.cut = best_cut(np.maximum.reduceat(self.network.forward(x)[0], first), label[first])
 
     @staticmethod
     def _inputs(features, tables: np.ndarray) -> np.ndarray:
@@ -185,7 +199,7 @@ class ToxicityModel:
         x, of = windows(self._inputs(features, self.tables), firsts)
         logit = np.concatenate([self.network.forward(x[:, i : i + 4096])[0] for i in range(0, x.shape[1], 4096)])
         best = np.maximum.reduceat(logit, np.searchsorted(of, np.arange(len(ends) - 1)))
-        return _sigmoid(best.astype(np.float64))
+        return _sigmoid(best.astype(np.float64) - self.cut)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> ToxicityModel:
