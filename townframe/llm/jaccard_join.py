@@ -92,12 +92,12 @@ def _frames(rows: Iterator[tuple], names: list[str], size: int = 4096) -> Iterat
         yield pd.DataFrame(held, columns=names)
 
 
-def close_pairs(doc: np.ndarray, size: np.ndarray, root: np.ndarray, table: np.ndarray, most: int,
-                percent: int, connected: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def close_pairs(doc: np.ndarray, size: np.ndarray, root: np.ndarray, table: np.ndarray, percent: int,
+                connected: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(smaller doc, larger doc, orders that agree) for pairs of a bucket that pass all filters.
 
-    ``table`` has the prefixes of each set; similar ones disagree under ``most`` orders at
-    most. At first (not ``connected``), only the closest smaller doc of each row; then
+    ``table`` has the prefixes of each set; similar ones disagree under no more orders than
+    they may differ in tokens. At first (not ``connected``), only the closest smaller doc of each row; then
     all pairs of different ``root``.
     """
     order = np.argsort(doc, kind="stable")
@@ -105,6 +105,7 @@ def close_pairs(doc: np.ndarray, size: np.ndarray, root: np.ndarray, table: np.n
     found = []
     for i in range(1, len(doc)):
         agree = (table[:i] == table[i]).sum(axis=1)
+        most = (size[:i] + size[i]) * (100 - percent) // (100 + percent)
         passed = (agree >= table.shape[1] - most) & (doc[:i] != doc[i]) & (root[:i] != root[i])
         passed &= 100 * np.minimum(size[:i], size[i]) >= percent * np.maximum(size[:i], size[i])
         at = np.flatnonzero(passed)
@@ -165,7 +166,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         continue  # only equal sets are similar
                     most = orders.differences(number)
                     found, full = orders.prefixes(tokens, most + 2)
-                    packed = (orders.prefixes(tokens, 3 * most + 8)[0] >> np.uint64(48)).astype(np.uint16).tobytes()
+                    packed = (mixed(orders.prefixes(tokens, 6 * most + 8)[0]) >> np.uint64(56)).astype(np.uint8).tobytes()
                     # Two sets agree under two orders at least; a set with two empty prefixes needs these too.
                     at = np.flatnonzero(full) if (~full).sum() < 2 else np.arange(len(full))
                     key = mixed(found[at] + mixed(at.astype(np.uint64) + np.uint64(number << 32)))
@@ -206,16 +207,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     inner = batch.column("members").flatten()
                     doc, size, root = (np.asarray(inner.field(i), dtype=np.int64) for i in range(3))
                     packed = inner.field(3).to_pylist()
-                    for number, (begin, end) in zip(batch.column("class").to_pylist(), pairwise(ends), strict=True):
-                        table = np.frombuffer(b"".join(packed[begin:end]), np.uint16).reshape(end - begin, -1)
+                    for begin, end in pairwise(ends):
+                        table = np.frombuffer(b"".join(packed[begin:end]), np.uint8).reshape(end - begin, -1)
                         part = slice(begin, end)
                         yield from zip(*(x.tolist() for x in close_pairs(
-                            doc[part], size[part], root[part], table, orders.differences(number), percent, connected)), strict=True)
+                            doc[part], size[part], root[part], table, percent, connected)), strict=True)
             return _frames(rows(), ["a", "b", "agree"])
 
         member = F.struct("doc", "size", "root", "prefixes")
-        groups = rooted.groupBy("cell").agg(F.first("class").alias("class"), F.collect_list(member).alias("members"))
-        found = groups.select("class", "members").mapInArrow(as_batches(compare), "a long, b long, agree long")
+        groups = rooted.groupBy("cell").agg(F.collect_list(member).alias("members"))
+        found = groups.select("members").mapInArrow(as_batches(compare), "a long, b long, agree long")
         if connected:
             return found.select("a", "b").distinct()
         return found.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
