@@ -11,8 +11,8 @@ differences some of the prefixes must agree in full:
 3. what passes is verified on the full sets.
 
 Copies with equal sets are one set throughout. Within a group of near copies a set is
-first verified against its closest neighbour only; after that, only pairs that are not
-yet connected are left to verify. So groups are linked without listing their pairs,
+first verified against one or two close neighbours only; after that, only pairs that are
+not connected yet are left to verify. So groups are linked without listing their pairs,
 and no link between different groups is lost.
 """
 
@@ -58,14 +58,18 @@ class Orders:
         """Most tokens in which two similar sets of a class differ."""
         return 2 * int(self.edges[number + 1] - 1) * (100 - self.percent) // (100 + self.percent)
 
+    def fine(self, number: int) -> int:
+        """Orders in the closer look: enough to tell a pair just below the bound from one above it."""
+        return int(self.edges[number + 1]) * 3 // 5 + 8
+
     def prefixes(self, tokens: np.ndarray, orders: int) -> tuple[np.ndarray, np.ndarray]:
-        """(hash of the prefix under each of so many orders, whether it holds a token)."""
+        """(hash of the prefix under each of so many orders, whether it holds two tokens or more)."""
         scattered = mixed(tokens)
         order = (scattered % np.uint64(orders)).astype(np.int64)
         by_order = np.argsort(order, kind="stable")
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(scattered ^ np.uint64(0x5851F42D4C957F2D))[by_order])))
         ends = np.searchsorted(order[by_order], np.arange(orders + 1))
-        return total[ends[1:]] - total[ends[:-1]], ends[1:] > ends[:-1]
+        return total[ends[1:]] - total[ends[:-1]], np.diff(ends) > 1
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -165,19 +169,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     if not orders.differences(number):
                         continue  # only equal sets are similar
                     most = orders.differences(number)
-                    found, full = orders.prefixes(tokens, most + 2)
-                    packed = (mixed(orders.prefixes(tokens, 6 * most + 8)[0]) >> np.uint64(56)).astype(np.uint8).tobytes()
-                    # Two sets agree under two orders at least; a set with two empty prefixes needs these too.
-                    at = np.flatnonzero(full) if (~full).sum() < 2 else np.arange(len(full))
+                    # Similar sets agree under ``spare`` orders at least, so a set may leave out fewer of
+                    # them: those with hardly a token, which very many sets share.
+                    spare = 2 + orders.differences(number) // 4
+                    found, full = orders.prefixes(tokens, orders.differences(number) + spare)
+                    at = np.flatnonzero(full) if (~full).sum() < spare else np.arange(len(full))
                     key = mixed(found[at] + mixed(at.astype(np.uint64) + np.uint64(number << 32)))
-                    yield doc, len(tokens), number, key.view(np.int64), packed
-        return _frames(rows(), ["doc", "size", "class", "keys", "prefixes"], 256)
+                    yield doc, number, key.view(np.int64)
+        return _frames(rows(), ["doc", "class", "keys"], 256)
 
     # One text stands for all with its set. Two rows can share its key, but then also its set or they are told apart here.
     firsts = distinct.select(F.col("first").alias("doc")).distinct()
     chosen = texts.join(firsts, "doc")
-    shape = "doc long, size long, class long, keys array<long>, prefixes binary"
-    dealt = written(chosen.mapInArrow(as_batches(prefixes), shape), "prefixes")
+    dealt = written(chosen.mapInArrow(as_batches(prefixes), "doc long, class long, keys array<long>"), "prefixes")
     keys = dealt.select("doc", "class", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = written(keys.join(written(shared, "shared"), "key"), "met")
@@ -187,6 +191,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return _frames(((doc, tokens.tobytes()) for doc, tokens in shingle_sets(batches, width)), ["doc", "tokens"], 256)
 
     sets = written(texts.join(names, "doc").mapInArrow(as_batches(pack), "doc long, tokens binary").dropDuplicates(["doc"]), "tokens")
+
+    def look_closer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows():
+            for batch in batches:
+                for doc, packed in zip(batch["doc"], batch["tokens"], strict=True):
+                    tokens = np.frombuffer(packed, np.uint64)
+                    for number in orders.classes(len(tokens)):
+                        table = mixed(orders.prefixes(tokens, orders.fine(number))[0]) >> np.uint64(56)
+                        yield doc, number, len(tokens), table.astype(np.uint8).tobytes()
+        return _frames(rows(), ["doc", "class", "size", "prefixes"], 1024)
+
     # A bucket of many sets becomes cells: each set meets every block of the bucket once.
     blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
@@ -196,8 +211,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Near copies meet in many buckets; of cells with the same sets one is enough.
     alike = cells.groupBy("cell").agg(F.sort_array(F.collect_list("doc")).alias("docs"), F.first("class").alias("class"))
     alike = alike.where(F.size("docs") > 1).groupBy(F.xxhash64("docs"), F.xxhash64(F.reverse("docs")), "class").agg(F.min("cell").alias("cell"))
-    cells = cells.join(written(alike.select("cell"), "cells"), "cell")
-    cells = written(cells.join(dealt.drop("keys"), ["doc", "class"]), "members")
+    cells = written(cells.join(written(alike.select("cell"), "alike"), "cell"), "cells")
+
+    def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+        found = rows.join(roots.toDF("doc", "root"), "doc", "left")
+        return found.withColumn("root", F.coalesce("root", "doc"))
 
     def pairs(rooted: DataFrame, connected: bool) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -221,11 +239,22 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             return found.select("a", "b").distinct()
         return found.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
 
-    links = written(verified(pairs(cells.withColumn("root", F.col("doc")), connected=False), sets, percent), "links")
+    # The smallest set of each cell, with the most cells in common, settles most copies cheaply.
+    lead = cells.groupBy("cell").agg(F.min("doc").alias("a"))
+    star = cells.join(lead, "cell").where("doc != a").groupBy("a", F.col("doc").alias("b")).count()
+    star = star.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    links = written(verified(star, sets, percent), "links")
+    rooted = written(with_roots(cells, components(links)), "rooted")
+    split = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    unsettled = written(rooted.join(written(split.select("cell"), "split"), "cell"), "unsettled")
+    closer = sets.join(unsettled.select("doc").distinct(), "doc", "left_semi").mapInPandas(
+        look_closer, "doc long, class long, size long, prefixes binary")
+    members = unsettled.join(closer, ["doc", "class"])
+    members = written(members, "members")
+    links = written(links.unionByName(verified(pairs(members, connected=False), sets, percent)), "links")
+    members = with_roots(members.drop("root"), components(links))
+    links = links.unionByName(written(verified(pairs(members, connected=True), sets, percent), "links"))
     roots = components(links)
-    rooted = cells.join(roots.toDF("doc", "root"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-    rest = written(verified(pairs(rooted, connected=True), sets, percent), "links")
-    roots = components(links.union(rest))
     named = distinct.join(roots.toDF("first", "root"), "first", "left").select(
         *own, F.coalesce("root", "first").alias("root"))
     found = described.join(written(named, "named"), own, "left")
