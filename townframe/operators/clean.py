@@ -41,13 +41,15 @@ def repair_name(name: str) -> str:
 
 
 def repaired_names(names: Sequence[str]) -> list[str]:
-    """Repaired names, made unique with ``_2``, ``_3`` suffixes in column order."""
-    seen: dict[str, int] = {}
-    out = []
+    """Repaired names, made unique in column order with the first free suffix of ``_2``, ``_3``..."""
+    out: list[str] = []
     for n in names:
-        base = repair_name(n)
-        seen[base] = seen.get(base, 0) + 1
-        out.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+        base = name = repair_name(n)
+        number = 1
+        while name in out:
+            number += 1
+            name = f"{base}_{number}"
+        out.append(name)
     return out
 
 

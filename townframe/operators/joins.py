@@ -8,23 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast to every task; beyond it the lookup is shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def lookup_left_join(df: DataFrame, lookup: DataFrame, on: dict[str, str],
-                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_left_join(df: DataFrame, lookup: DataFrame, on: dict[str, str]) -> DataFrame:
     """Left join ``df`` to ``lookup`` on ``{df column: lookup column}``.
 
-    The lookup is counted first (up to the limit) and broadcast only when it
-    holds at most ``max_broadcast_rows`` rows; otherwise both sides shuffle on
-    the key. The lookup's key columns are dropped from the output.
+    The lookup's key columns are dropped from the output. Spark broadcasts the lookup
+    when its size in bytes allows it.
     """
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    right = F.broadcast(lookup) if small else lookup
-    cond = reduce(lambda a, b: a & b, [df[l] == right[r] for l, r in on.items()])
-    out = df.join(right, cond, "left")
-    return out.drop(*[right[r] for r in on.values() if r not in on])
+    keys = {r: f"_key_{i}" for i, r in enumerate(on.values())}
+    right = lookup.withColumnsRenamed(keys)
+    cond = reduce(lambda a, b: a & b, [df[l] == right[keys[r]] for l, r in on.items()])
+    return df.join(right, cond, "left").drop(*keys.values())
 
 
 def natural_left_joins(base: DataFrame, others: Sequence[DataFrame], null_safe: bool = True) -> DataFrame:

@@ -13,7 +13,6 @@ from townframe.functions.text import normalize_place_name
 from townframe.operators.nearest import nearest_join
 from townframe.plans.facilities import post_offices_clean, trauma_level
 from townframe.plans.places import latest_towns, town_county, towns_of_year
-from townframe.plans.schools import schools_clean
 from townframe.sources.tables import read_table
 
 
@@ -84,12 +83,19 @@ def store_points(spark: SparkSession, folder: str) -> DataFrame:
     return s.where(pt.isNotNull()).select("store", pt["lon"].alias("lon"), pt["lat"].alias("lat")).distinct()
 
 
+def located_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school with a point, whatever grades it serves."""
+    pt = parse_point("physical_location")
+    schools = read_table(spark, folder, "schools").where(pt.isNotNull())
+    return schools.select("district_school_id", pt["lon"].alias("lon"), pt["lat"].alias("lat")).distinct()
+
+
 def all_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Hospitals, fire departments, schools and stores as ``(kind, facility_id, lon, lat)``."""
     parts = [
         located_hospitals(spark, folder).select(F.lit("hospital").alias("kind"), F.col("hospital_id").cast("string").alias("facility_id"), "lon", "lat"),
         located_fire_departments(spark, folder).select(F.lit("fire").alias("kind"), F.col("fdid").alias("facility_id"), "lon", "lat"),
-        schools_clean(spark, folder).select(F.lit("school").alias("kind"), F.col("district_school_id").cast("string").alias("facility_id"), "lon", "lat").distinct(),
+        located_schools(spark, folder).select(F.lit("school").alias("kind"), F.col("district_school_id").cast("string").alias("facility_id"), "lon", "lat"),
         store_points(spark, folder).select(F.lit("store").alias("kind"), F.col("store").cast("string").alias("facility_id"), "lon", "lat"),
     ]
     return reduce(DataFrame.unionByName, parts)
