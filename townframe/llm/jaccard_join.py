@@ -7,8 +7,9 @@ differences some of the prefixes must agree in full:
 
 1. only sets that share a whole prefix under some order meet in a bucket;
 2. there the filters of all orders are intersected: the number of orders under which
-   the prefixes agree must reach what the similarity demands;
-3. what passes is verified on the full sets.
+   the prefixes agree must reach what the similarity demands. This takes a sketch of a
+   byte per order, a small part of the set itself;
+3. only what passes is verified on the full sets.
 
 Copies with equal sets are one set throughout. Within a group of near copies a set is
 first verified against one or two close neighbours only; after that, only pairs that are
@@ -58,18 +59,39 @@ class Orders:
         """Most tokens in which two similar sets of a class differ."""
         return 2 * int(self.edges[number + 1] - 1) * (100 - self.percent) // (100 + self.percent)
 
+    def most(self, size: int, number: int) -> int:
+        """Most tokens in which a set of this size and a similar one of the class differ."""
+        partner = min(int(self.edges[number + 1]) - 1, size * 100 // self.percent)
+        return (size + partner) * (100 - self.percent) // (100 + self.percent)
+
     def fine(self, number: int) -> int:
         """Orders in the closer look: enough to tell a pair just below the bound from one above it."""
         return int(self.edges[number + 1]) * 3 // 5 + 8
 
+    def keys(self, tokens: np.ndarray, number: int) -> np.ndarray:
+        """Hashes of so many prefixes that similar sets of the class have one of them in common.
+
+        All sets rank their prefixes alike: longest first, then by hash. Before the first
+        one that two sets share stand at most as many as the tokens in which they differ.
+        """
+        differences = self.differences(number)
+        found, length = self.prefixes(tokens, differences + 2 + differences // 4)
+        place = np.arange(len(found), dtype=np.uint64) + np.uint64(number << 32)
+        keys = mixed(found + mixed(place))
+        return keys[np.lexsort((keys, -length))[: self.most(len(tokens), number) + 1]]
+
+    def sketch(self, tokens: np.ndarray, number: int) -> bytes:
+        """A byte for the prefix under each order of the closer look."""
+        return (mixed(self.prefixes(tokens, self.fine(number))[0]) >> np.uint64(56)).astype(np.uint8).tobytes()
+
     def prefixes(self, tokens: np.ndarray, orders: int) -> tuple[np.ndarray, np.ndarray]:
-        """(hash of the prefix under each of so many orders, whether it holds two tokens or more)."""
+        """(hash of the prefix under each of so many orders, its number of tokens)."""
         scattered = mixed(tokens)
         order = (scattered % np.uint64(orders)).astype(np.int64)
         by_order = np.argsort(order, kind="stable")
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(scattered ^ np.uint64(0x5851F42D4C957F2D))[by_order])))
         ends = np.searchsorted(order[by_order], np.arange(orders + 1))
-        return total[ends[1:]] - total[ends[:-1]], np.diff(ends) > 1
+        return total[ends[1:]] - total[ends[:-1]], np.diff(ends)
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,8 +141,32 @@ def close_pairs(doc: np.ndarray, size: np.ndarray, root: np.ndarray, table: np.n
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True)) if found else (doc[:0],) * 3
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, class) whose sketches agree under as many orders as similar sets must."""
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            differ = [np.count_nonzero(np.frombuffer(x, np.uint8) != np.frombuffer(y, np.uint8))
+                      for x, y in zip(batch["left"], batch["right"], strict=True)]
+            yield batch.loc[np.array(differ, np.int64) <= batch["sizes"] * (100 - percent) // (100 + percent), ["a", "b"]]
+
+    both = pairs.join(sketches.toDF("a", "class", "size", "left"), ["a", "class"])
+    both = both.join(sketches.toDF("b", "class", "other", "right"), ["b", "class"])
+    return both.select("a", "b", (F.col("size") + F.col("other")).alias("sizes"), "left", "right").mapInPandas(
+        check, "a long, b long")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar. Sets are built only for documents in a pair."""
+    pairs = written(pairs, "pairs")
+    names = written(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "names")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = ((doc, tokens.tobytes()) for doc, tokens in shingle_sets(batches, width))
+        return (pa.RecordBatch.from_pandas(f, preserve_index=False) for f in _frames(packed, ["doc", "tokens"], 256))
+
+    sets = texts.join(names, "doc").mapInArrow(pack, "doc long, tokens binary").dropDuplicates(["doc"])
+    sets = written(sets, "tokens")
+
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -166,41 +212,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         def rows():
             for doc, tokens in shingle_sets(batches, width):
                 for number in orders.classes(len(tokens)) if len(tokens) else ():
-                    if not orders.differences(number):
-                        continue  # only equal sets are similar
-                    most = orders.differences(number)
-                    # Similar sets agree under ``spare`` orders at least, so a set may leave out fewer of
-                    # them: those with hardly a token, which very many sets share.
-                    spare = 2 + orders.differences(number) // 4
-                    found, full = orders.prefixes(tokens, orders.differences(number) + spare)
-                    at = np.flatnonzero(full) if (~full).sum() < spare else np.arange(len(full))
-                    key = mixed(found[at] + mixed(at.astype(np.uint64) + np.uint64(number << 32)))
-                    yield doc, number, key.view(np.int64)
-        return _frames(rows(), ["doc", "class", "keys"], 256)
+                    if orders.differences(number):  # otherwise only equal sets are similar
+                        yield doc, number, len(tokens), orders.keys(tokens, number).view(np.int64), orders.sketch(tokens, number)
+        return _frames(rows(), ["doc", "class", "size", "keys", "sketch"], 256)
 
     # One text stands for all with its set. Two rows can share its key, but then also its set or they are told apart here.
     firsts = distinct.select(F.col("first").alias("doc")).distinct()
     chosen = texts.join(firsts, "doc")
-    dealt = written(chosen.mapInArrow(as_batches(prefixes), "doc long, class long, keys array<long>"), "prefixes")
+    dealt = written(chosen.mapInArrow(as_batches(prefixes), "doc long, class long, size long, keys array<long>, sketch binary"), "prefixes")
     keys = dealt.select("doc", "class", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = written(keys.join(written(shared, "shared"), "key"), "met")
-    names = written(met.select("doc").distinct(), "names")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        return _frames(((doc, tokens.tobytes()) for doc, tokens in shingle_sets(batches, width)), ["doc", "tokens"], 256)
-
-    sets = written(texts.join(names, "doc").mapInArrow(as_batches(pack), "doc long, tokens binary").dropDuplicates(["doc"]), "tokens")
-
-    def look_closer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows():
-            for batch in batches:
-                for doc, packed in zip(batch["doc"], batch["tokens"], strict=True):
-                    tokens = np.frombuffer(packed, np.uint64)
-                    for number in orders.classes(len(tokens)):
-                        table = mixed(orders.prefixes(tokens, orders.fine(number))[0]) >> np.uint64(56)
-                        yield doc, number, len(tokens), table.astype(np.uint8).tobytes()
-        return _frames(rows(), ["doc", "class", "size", "prefixes"], 1024)
+    sketches = dealt.select("doc", "class", "size", "sketch").dropDuplicates(["doc", "class"])
 
     # A bucket of many sets becomes cells: each set meets every block of the bucket once.
     blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
@@ -241,19 +264,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # The smallest set of each cell, with the most cells in common, settles most copies cheaply.
     lead = cells.groupBy("cell").agg(F.min("doc").alias("a"))
-    star = cells.join(lead, "cell").where("doc != a").groupBy("a", F.col("doc").alias("b")).count()
-    star = star.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-    links = written(verified(star, sets, percent), "links")
+    star = cells.join(lead, "cell").where("doc != a").groupBy("a", F.col("doc").alias("b"), "class").count()
+    star = star.groupBy("b").agg(F.max(F.struct("count", "a", "class")).alias("best")).select("b", "best.a", "best.class")
+    links = written(verified(plausible(star, sketches, percent), texts, width, percent), "links")
     rooted = written(with_roots(cells, components(links)), "rooted")
     split = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = written(rooted.join(written(split.select("cell"), "split"), "cell"), "unsettled")
-    closer = sets.join(unsettled.select("doc").distinct(), "doc", "left_semi").mapInPandas(
-        look_closer, "doc long, class long, size long, prefixes binary")
-    members = unsettled.join(closer, ["doc", "class"])
+    members = unsettled.join(sketches.withColumnRenamed("sketch", "prefixes"), ["doc", "class"])
     members = written(members, "members")
-    links = written(links.unionByName(verified(pairs(members, connected=False), sets, percent)), "links")
+    links = written(links.unionByName(verified(pairs(members, connected=False), texts, width, percent)), "links")
     members = with_roots(members.drop("root"), components(links))
-    links = links.unionByName(written(verified(pairs(members, connected=True), sets, percent), "links"))
+    links = links.unionByName(written(verified(pairs(members, connected=True), texts, width, percent), "links"))
     roots = components(links)
     named = distinct.join(roots.toDF("first", "root"), "first", "left").select(
         *own, F.coalesce("root", "first").alias("root"))
