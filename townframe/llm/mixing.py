@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townframe.llm.common import WORD
+from townframe.llm.common import WORD, written
 
 #: One copy in fixed-point units: sums of them are exact in any order.
 UNIT = 1 << 24
@@ -95,7 +95,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     choice depends on ``seed`` and the rows alone, so a rerun repeats it.
     """
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size"))
+    # Sizes are needed several times; the texts are read once.
+    sized = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
     sized = sized.join(targets, sized["source"].eqNullSafe(targets["of"])).drop("of")
