@@ -43,7 +43,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes each document as often as the source weights ask for; copies are repeated rows."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text")))
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
     taken = mix_sources(keyed, key="_key").groupBy("_key").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
     rows = keyed.dropDuplicates(["_key"]).join(taken, "_key")
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
