@@ -2,23 +2,20 @@
 
 A long model table has one row per ``(unit, outcome)`` with the outcome value
 and feature columns. For each outcome the rows are split into ``folds``
-hashed folds; one forest of ``ceil(trees / folds)`` trees is fitted on all
-folds but one, for each held-out fold. A row's held-out prediction comes from
-the forest that did not see it, so each row is predicted by about as many
-unseen trees as an out-of-bag estimate uses, for the cost of one forest of
-``trees`` trees per outcome. MLlib's forests are fitted on the cluster; the
+hashed folds; one forest of ``trees`` trees is fitted on all folds but one,
+for each held-out fold. A row's held-out prediction comes from the forest that
+did not see it. MLlib's forests are fitted on the cluster; the
 fits of different outcomes and folds are independent and are submitted
 concurrently from a small driver thread pool. The fitted models stay in a
 driver-side dict keyed by ``(outcome, fold)``.
 
-Permutation importance shuffles one feature among the held-out rows of a fold
-(a seeded random order joined back on position), rescores them with that fold's
-forest and reports the rise in mean squared error.
+Permutation importance shuffles one feature among all rows of an outcome (a
+seeded random order joined back on position), rescores each row with the forest
+that did not see it and reports the rise in mean squared error.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -49,12 +46,11 @@ def fit_fold_forests(mm: DataFrame, features: Sequence[str], outcomes: Sequence[
                      min_leaf: int = MIN_LEAF, label: str = "value") -> dict:
     """One forest per outcome and held-out fold, fitted concurrently; keyed ``(outcome, fold)``."""
     data = assemble(mm, features).persist()
-    per_fold = max(1, math.ceil(trees / folds))
 
     def fit(key):
         outcome, fold = key
         train = data.where((F.col("outcome") == outcome) & (F.col("fold") != fold))
-        rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=per_fold,
+        rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees,
                                    featureSubsetStrategy="onethird", maxDepth=max_depth,
                                    minInstancesPerNode=min_leaf, seed=seed + fold, subsamplingRate=1.0,
                                    bootstrap=True)
@@ -92,14 +88,14 @@ def fit_quality(pred: DataFrame) -> DataFrame:
 def permuted_copies(df: DataFrame, unit: str, features: Sequence[str], permutations: int, seed: int) -> DataFrame:
     """Copies of every row, one per feature and permutation, with that feature shuffled.
 
-    Within each ``(outcome, fold, feature, perm)`` group the rows are put in a
+    Within each ``(outcome, feature, perm)`` group the rows are put in a
     seeded random order and each takes the feature value of the row at its own
     position in unit order, which is a uniform random permutation per group.
     """
     combos = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(p).alias("perm"))
                        for f in features for p in range(1, permutations + 1)])
     copies = df.select("*", F.inline(combos))
-    group = ["outcome", "fold", "feature", "perm"]
+    group = ["outcome", "feature", "perm"]
     value_of = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("double"))])
     src = copies.select(*group, F.row_number().over(
         Window.partitionBy(*group).orderBy(F.xxhash64(F.col(unit), F.col("perm"), F.lit(seed)), unit)).alias("_pos"),
@@ -114,9 +110,10 @@ def permutation_importance(mm: DataFrame, models: dict, unit: str, features: Seq
                            permutations: int = 3, seed: int = 5) -> DataFrame:
     """Scaled rise in held-out MSE per outcome and feature, with ``rank`` 1 for the largest.
 
-    A rise is measured for every fold forest and each of ``permutations``
-    shuffles of its held-out rows; their mean is divided by its standard error
-    across those measurements (the mean itself when they all agree).
+    Each of ``permutations`` shuffles gives one rise per fold forest over its held-out
+    rows; their mean is divided by its standard error across these measurements (the mean
+    itself when they all agree). Three shuffles alone would give an error too uncertain to
+    rank features by.
     """
     base = score(mm, models, features, [unit, "outcome", "value", "fold"]).groupBy("outcome", "fold").agg(
         F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_base"))
@@ -124,7 +121,6 @@ def permutation_importance(mm: DataFrame, models: dict, unit: str, features: Seq
     scored = score(copies, models, features, [unit, "outcome", "value", "fold", "feature", "perm"])
     per_perm = scored.groupBy("outcome", "fold", "feature", "perm").agg(
         F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_mse"))
-    # one rise per fold forest and permutation: the spread across them scales the mean
     rise = per_perm.join(base, ["outcome", "fold"]).withColumn("_rise", F.col("_mse") - F.col("_base"))
     agg = rise.groupBy("outcome", "feature").agg(F.avg("_rise").alias("_m"), F.stddev_samp("_rise").alias("_sd"),
                                                  F.count("*").alias("_k"))
@@ -142,7 +138,8 @@ def proximity_neighbours(mm: DataFrame, models: dict, unit: str, features: Seque
     forests (``leafCol`` gives the leaf per tree); units sharing ``(tree,
     leaf)`` are paired by an equi-join, and proximity is shared leaves / trees.
     Work per tree is the sum of squared leaf sizes, which deep trees with small
-    leaves keep near linear in the number of units.
+    leaves keep near linear in the number of units. Units that share no leaf have
+    proximity 0 and fill up the ``k`` places in order of their keys.
     """
     data = assemble(mm, features)
     parts = []
@@ -158,7 +155,12 @@ def proximity_neighbours(mm: DataFrame, models: dict, unit: str, features: Seque
     a = leaves.select(F.col(unit).alias("_a"), "outcome", "_tree", "_leaf")
     b = leaves.select(F.col(unit).alias("_b"), "outcome", "_tree", "_leaf")
     pairs = a.join(b, ["outcome", "_tree", "_leaf"]).where(F.col("_a") != F.col("_b"))
-    prox = pairs.groupBy("outcome", "_a", "_b").count().select(
+    # Of the first k + 1 units by key, enough are left for one that has fewer than k neighbours.
+    units = mm.select("outcome", F.col(unit).alias("_a")).distinct()
+    first = units.withColumn("_at", F.row_number().over(Window.partitionBy("outcome").orderBy("_a"))).where(F.col("_at") <= k + 1)
+    apart = units.join(first.select("outcome", F.col("_a").alias("_b")), "outcome").where(F.col("_a") != F.col("_b"))
+    shared = pairs.groupBy("outcome", "_a", "_b").count().unionByName(apart.withColumn("count", F.lit(0).cast("long")))
+    prox = shared.groupBy("outcome", "_a", "_b").agg(F.max("count").alias("count")).select(
         "outcome", F.col("_a").alias(unit), F.col("_b").alias("neighbour"),
         (F.col("count") / F.element_at(n_trees, F.col("outcome"))).alias("proximity"))
     w = Window.partitionBy("outcome", unit).orderBy(F.desc("proximity"), "neighbour")
