@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townframe.llm.common import lower_ascii, written
+from townframe.llm.common import written
 from townframe.llm.repeats import keyed_texts, slices
 from townframe.llm.spans import Hashes, text_codes, word_codes
 
@@ -33,8 +33,9 @@ _CLASSES = _START + 1
 
 
 def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, ending class, number of the first) of the words in texts laid end to end."""
+    """(hash, ending class, number of the first) of the words, with A-Z in lower case, in texts laid end to end."""
     apart = np.insert(data, ends[1:], 10)
+    apart[(apart >= 65) & (apart <= 90)] += 32
     codes, start, end = word_codes(apart)
     tails = Hashes(text_codes(apart)).of(np.maximum(end - 3, start), end)
     return codes.view(np.int64), (tails % np.uint64(_ENDINGS)).astype(np.int64), np.searchsorted(start, ends + np.arange(len(ends)))
@@ -200,7 +201,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts alone, ``score`` that of the model. A null text has just its end. Without
     training rows every count is zero. Each of several equal rows is returned.
     """
-    texts = keyed_texts(docs.select(F.col(key).alias("key"), lower_ascii(F.col(text)).alias("body")), "key", "body")
+    texts = keyed_texts(docs, key, text)
     null = F.lit(-(1 << 63))
     name = F.coalesce(F.when(F.col("doc") != null, F.col("doc").cast("string")), F.lit(""))
     held = F.crc32(name.cast("binary")) % 5 == 1
