@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from townframe.sources.publish import publish_table, read_published
 from townframe.sources.tables import SCHEMAS
-from townframe.streaming.merge import manifest, merge_batch, read_merged
+from townframe.streaming.merge import append_batch, read_current
 from townframe.streaming.sales import daily_store_sales, upsert_sale_lines
 
 SCHEMA = "k string, v bigint, t timestamp"
@@ -17,19 +18,38 @@ def ts(day):
     return dt.datetime(2020, 1, day)
 
 
-def test_merge_keeps_latest_and_ignores_replays(spark):
+def current(spark, root):
+    return sorted(tuple(r)[:2] for r in read_current(spark, root, "t", spark.createDataFrame([], SCHEMA).schema, ["k"], "t").collect())
+
+
+def test_newest_rows_stay_whatever_is_written_again(spark):
     root = tempfile.mkdtemp(prefix="merge-")
-    b0 = spark.createDataFrame([("a", 1, ts(1)), ("b", 1, ts(1))], SCHEMA)
-    b1 = spark.createDataFrame([("a", 2, ts(2)), ("c", 1, ts(2)), ("b", 0, ts(1))], SCHEMA)
-    assert merge_batch(b0, 0, root, "t", ["k"], "t", buckets=4)
-    assert merge_batch(b1, 1, root, "t", ["k"], "t", buckets=4)
-    state = sorted(tuple(r) for r in read_merged(spark, root, "t", SCHEMA).collect())
-    # a newer loaded_at replaces, an equal one keeps either copy (here the later batch)
-    assert [(k, v) for k, v, _ in state] == [("a", 2), ("b", 0), ("c", 1)]
-    assert not merge_batch(b0, 0, root, "t", ["k"], "t", buckets=4)
-    assert not merge_batch(b1, 1, root, "t", ["k"], "t", buckets=4)
-    assert sorted(tuple(r) for r in read_merged(spark, root, "t", SCHEMA).collect()) == state
-    assert manifest(spark, root, "t")["last_batch"] == 1
+    first = spark.createDataFrame([("a", 1, ts(1)), ("b", 1, ts(1))], SCHEMA)
+    second = spark.createDataFrame([("a", 2, ts(2)), ("c", 1, ts(2)), ("b", 0, ts(1)), (None, 5, None)], SCHEMA)
+    append_batch(first, 0, root, "t")
+    # a stop half way leaves some rows of the second batch; then it is written whole
+    append_batch(second.where("k = 'a'"), 1, root, "t")
+    assert current(spark, root) == [("a", 2), ("b", 1)]
+    append_batch(second, 1, root, "t")
+    want = [("a", 2), ("b", 0), ("c", 1)]
+    rows = read_current(spark, root, "t", first.schema, ["k"], "t").collect()
+    assert sorted((r.k, r.v) for r in rows if r.k) == want
+    assert [(r.v, r.t) for r in rows if r.k is None] == [(5, None)]
+    # replays of either batch change nothing
+    append_batch(first, 0, root, "t")
+    append_batch(second, 1, root, "t")
+    again = read_current(spark, root, "t", first.schema, ["k"], "t")
+    assert sorted((r.k, r.v) for r in again.where("k IS NOT NULL").collect()) == want
+    assert again.count() == 4
+
+
+def test_readers_see_the_newest_complete_version(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    assert publish_table(spark.range(3), root, "t") == 3
+    assert publish_table(spark.range(5), root, "t") == 5
+    # a write that was stopped leaves files without the mark of completion
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/v9-stopped")
+    assert read_published(spark, root, "t").count() == 5
 
 
 def sale_rows(spark, rows):
@@ -51,20 +71,28 @@ def test_stream_jobs_resume_and_match_batch_results(spark):
     second = [
         # a line for a sale more than a year earlier arrives late
         {"invoice_item": "I4", "date": "2017-12-31T00:00:00.000", "store": 1, "bottles_sold": 3, "sale_dollars": 4.0, "loaded_at": ts(20)},
+        # a copy that was loaded long before the newest line, and one loaded late
+        {"invoice_item": "I1", "date": "2019-01-05T00:00:00.000", "store": 1, "bottles_sold": 2, "sale_dollars": 10.0, "loaded_at": ts(1)},
         {"invoice_item": "I5", "date": "2019-01-05T00:00:00.000", "store": 1, "bottles_sold": 1, "sale_dollars": 1.0, "loaded_at": ts(21)},
     ]
     sale_rows(spark, first).coalesce(1).write.parquet(f"{landing}/a=1")
-    up = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up", buckets=4)
-    daily = daily_store_sales(spark, landing, f"{run}/tables", f"{run}/p-daily", buckets=4)
+    up = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up")
+    daily = daily_store_sales(spark, landing, f"{run}/tables", f"{run}/p-daily")
     assert up.count() == 3
     # restart with the same progress folders after more files landed
     sale_rows(spark, second).coalesce(1).write.parquet(f"{landing}/a=2")
-    up = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up", buckets=4)
-    daily = daily_store_sales(spark, landing, f"{run}/tables", f"{run}/p-daily", buckets=4)
+    up = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up")
+    daily = daily_store_sales(spark, landing, f"{run}/tables", f"{run}/p-daily")
     assert sorted(r.invoice_item for r in up.collect()) == ["I1", "I2", "I3", "I4", "I5"]
     got = {(r.store, str(r.sale_date)): (r.bottles, r.dollars, r.lines) for r in daily.collect()}
     assert got == {(1, "2019-01-05"): (2, 11.0, 3), (1, "2017-12-31"): (3, 4.0, 1)}
+    # a line that was loaded weeks before the newest seen still counts
+    sale_rows(spark, [{"invoice_item": "I6", "date": "01/07/2019", "store": 3, "bottles_sold": 1, "sale_dollars": 2.0, "loaded_at": ts(1)}]).write.parquet(f"{landing}/a=3")
+    daily = daily_store_sales(spark, landing, f"{run}/tables", f"{run}/p-daily")
+    assert daily.where("store = 3").first().lines == 1
     # nothing new: a rerun changes nothing
-    again = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up", buckets=4)
-    assert again.count() == 5
-    assert daily.agg(F.sum("lines")).first()[0] == 4
+    again = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up")
+    assert again.count() == 6
+    again = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up")
+    assert again.count() == 6
+    assert daily.agg(F.sum("lines")).first()[0] == 5

@@ -46,8 +46,8 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the clean tables into a fresh folder of this run and report row counts."""
-    return publish_clean_tables_to(spark, folder, run_folder(spark, "published"))
+    """Publish the clean tables under the shared folder, in place of earlier versions, and report row counts."""
+    return publish_clean_tables_to(spark, folder, f"{checkpoint_dir(spark)}/published")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

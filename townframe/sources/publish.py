@@ -1,41 +1,24 @@
 """Versioned table publishing on any Hadoop file system.
 
-A table ``name`` under ``root`` is a folder of immutable versions
-``{root}/{name}/v{n}`` plus a small pointer file ``{root}/{name}/_CURRENT``
-naming the version readers should use. A new version is written in full first;
-only then is the pointer replaced by writing a new pointer file and renaming it
-over the old one. A failed or interrupted write therefore never changes what
-readers see, and rerunning simply publishes the same rows again. Old versions
-are kept; retention is left to the operator.
+A table ``name`` under ``root`` is a folder of versions that never change. Spark marks a
+version complete, with a file ``_SUCCESS``, once all its rows are written; readers take
+the newest complete one. A failed or interrupted write therefore never changes what they
+see. Old versions are kept; retention is left to the operator.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the published version of a table, or None when never published."""
-    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return f"{root.rstrip('/')}/{name}/{line.strip()}" if line else None
+    """Folder of the newest complete version of a table, or None when there is none."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/v*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((str(f.getPath().getParent().toString()) for f in found), default=None)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,28 +30,7 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, root: str, name: str) -> int:
-    """Write ``df`` as a new version of ``name`` and make it current; returns rows written.
-
-    The row count comes from the written files, so it is the count readers see.
-    """
-    spark = df.sparkSession
-    version = f"v{uuid.uuid4().hex}"
-    folder = f"{root.rstrip('/')}/{name}/{version}"
-    df.write.mode("errorifexists").parquet(folder)
-    rows = spark.read.parquet(folder).count()
-    fs, pointer, jvm = _fs(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_pointer-{uuid.uuid4().hex}")
-    out = fs.create(staged, False)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    # rename over the old pointer; on file systems without an atomic replace,
-    # the old pointer is renamed aside first so a reader never sees none
-    if not fs.rename(staged, pointer):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_pointer-old-{uuid.uuid4().hex}")
-        fs.rename(pointer, aside)
-        if not fs.rename(staged, pointer):
-            fs.rename(aside, pointer)
-            raise OSError(f"could not publish {name}")
-    return rows
+    """Write ``df`` as the new version of ``name``; returns the rows written, counted in its files."""
+    folder = f"{root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).count()

@@ -1,107 +1,30 @@
-"""A keyed table kept current by merging batches, safe to replay and restart.
+"""A keyed table kept current by batches, safe to replay and restart.
 
-Layout under ``{root}/{name}``::
-
-    b{batch_id}-{attempt}/bucket={k}/...    rows of bucket k as of that batch
-    _MANIFEST                               JSON: last batch id, bucket -> folder
-
-Rows are spread over ``buckets`` hash buckets of the key. Merging a batch reads
-the current files of the buckets the batch touches, keeps per key the row
-that wins (largest ``order`` column; later batches win ties), writes those
-buckets under a folder named after the batch, and then replaces the manifest by
-writing a new one and renaming it over the old. Until that rename readers and
-restarts see the previous state; a batch whose id is not above the manifest's
-last batch id has been merged already and is skipped, so replaying it changes
-nothing. Untouched buckets are never rewritten.
+Each batch is appended below ``{root}/{name}`` in a folder of its own,
+``batch_id={n}``. Nothing written is changed or removed later. Readers take, per key,
+the row with the largest ``order`` column, from the latest batch where several have it.
+A batch that was stopped half way and is written again only adds equal rows, which this
+choice leaves out, so no stop or replay loses or doubles a row.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from townframe.sources.publish import _fs
-
-MANIFEST = "_MANIFEST"
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _replace_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(f"{path}-{uuid.uuid4().hex}")
-    out = fs.create(staged, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(staged, p):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{path}-old-{uuid.uuid4().hex}")
-        fs.rename(p, aside)
-        if not fs.rename(staged, p):
-            fs.rename(aside, p)
-            raise OSError(f"could not replace {path}")
-
-
-def manifest(spark: SparkSession, root: str, name: str) -> dict:
-    text = _read_text(spark, f"{root.rstrip('/')}/{name}/{MANIFEST}")
-    return json.loads(text) if text else {"last_batch": -1, "buckets": {}}
+from pyspark.sql.types import StructType
 
 
-def read_merged(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """The table's current rows (empty with ``schema`` before the first merge)."""
-    m = manifest(spark, root, name)
-    folders = [f"{root.rstrip('/')}/{name}/{f}" for f in m["buckets"].values()]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+def append_batch(batch: DataFrame, batch_id: int, root: str, name: str) -> None:
+    """Add one batch to the table; ``root`` and ``name`` say where it is."""
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(f"{root}/{name}")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str, name: str, keys: Sequence[str], order: str,
-                buckets: int = 16) -> bool:
-    """Merge one batch into the table; returns False when the batch was merged before."""
-    spark = batch.sparkSession
-    m = manifest(spark, root, name)
-    if batch_id <= m["last_batch"]:
-        return False
-    cols = batch.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = batch.withColumn("_bucket", bucket).withColumn("_batch", F.lit(batch_id).cast("long"))
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    base = f"{root.rstrip('/')}/{name}"
-    current = [f"{base}/{m['buckets'][str(b)]}" for b in touched if str(b) in m["buckets"]]
-    rows = incoming
-    if current:
-        old = spark.read.schema(batch.schema).parquet(*current).withColumn("_bucket", bucket).withColumn(
-            "_batch", F.lit(-1).cast("long"))
-        rows = old.unionByName(incoming)
-    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(order), F.desc("_batch"))
-    winners = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*cols, "_bucket")
-    # a fresh folder per attempt, so a retried batch never touches files of another attempt
-    folder = f"b{batch_id}-{uuid.uuid4().hex[:12]}"
-    winners.withColumnRenamed("_bucket", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
-        f"{base}/{folder}")
-    for b in touched:
-        m["buckets"][str(b)] = f"{folder}/bucket={b}"
-    m["last_batch"] = batch_id
-    _replace_text(spark, f"{base}/{MANIFEST}", json.dumps(m, sort_keys=True))
-    return True
+def read_current(spark: SparkSession, root: str, name: str, schema: StructType, keys: Sequence[str],
+                 order: str = "batch_id") -> DataFrame:
+    """The newest row of each key. ``schema`` has the columns of a batch; at least one must have been added."""
+    columns = schema.fieldNames()
+    rows = spark.read.schema(StructType(schema.fields).add("batch_id", "long")).parquet(f"{root}/{name}")
+    newest = F.max_by(F.struct(*columns), F.struct(F.col(order).alias("order"), F.col("batch_id").alias("batch")))
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(newest.alias("_row")).select("_row.*")

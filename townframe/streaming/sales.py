@@ -6,12 +6,12 @@ progress in a checkpoint folder, so a restarted job resumes after the last
 committed batch.
 
 * ``upsert_sale_lines`` keeps one row per invoice line, the one with the latest
-  ``loaded_at`` (merged per batch into a bucketed table, see ``merge``).
-* ``daily_store_sales`` keeps sales per store and sale date. Repeated copies of
-  an invoice line carry the same ``loaded_at``, so they are dropped with a
-  watermark on ``loaded_at``; the sums per (store, date) are streaming state
-  with no watermark on the sale date, so a line arriving a year late still
-  counts. Updated sums are merged into a keyed table each batch.
+  ``loaded_at`` (see ``merge``).
+* ``daily_store_sales`` keeps sales per store and sale date. The invoice lines seen and
+  the sums are streaming state without a time limit, so a line counts once however late
+  it or its copies arrive. This state grows with the lines; for large tables set
+  ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB store, which keeps it
+  on disk.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from townframe.functions.dates import parse_sale_date
 from townframe.sources.tables import SCHEMAS
-from townframe.streaming.merge import merge_batch, read_merged
+from townframe.streaming.merge import append_batch, read_current
 
 UPSERT_COLUMNS = ["invoice_item", "date", "store", "zipcode", "bottles_sold", "sale_dollars", "loaded_at"]
 
@@ -35,35 +35,36 @@ def sale_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     )
 
 
-def upsert_sale_lines(spark: SparkSession, landing: str, root: str, checkpoint: str, name: str = "sale_lines",
-                      buckets: int = 16, files_per_batch: int = 1) -> DataFrame:
-    """Merge every landed batch into ``{root}/{name}`` by invoice line; returns the table.
-
-    Runs until the files present have been processed (``availableNow``); run it
-    again, with the same ``checkpoint``, to take in files landed since.
-    """
-    rows = sale_line_stream(spark, landing, files_per_batch).select(*UPSERT_COLUMNS)
+def run_to_end(rows: DataFrame, mode: str, root: str, name: str, checkpoint: str) -> None:
+    """Add all that has landed to the table ``name``, batch by batch."""
     query = (
-        rows.writeStream.foreachBatch(
-            lambda df, batch_id: merge_batch(df, batch_id, root, name, ["invoice_item"], "loaded_at", buckets))
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, root, name))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_merged(spark, root, name, rows.schema)
 
 
-DAILY_SCHEMA = "store bigint, sale_date date, bottles bigint, dollars double, lines bigint"
+def upsert_sale_lines(spark: SparkSession, landing: str, root: str, checkpoint: str, name: str = "sale_lines",
+                      files_per_batch: int = 1) -> DataFrame:
+    """Take every landed batch into ``{root}/{name}`` by invoice line; returns the table.
+
+    Runs until the files present have been processed (``availableNow``); run it
+    again, with the same ``checkpoint``, to take in files landed since.
+    """
+    rows = sale_line_stream(spark, landing, files_per_batch).select(*UPSERT_COLUMNS)
+    run_to_end(rows, "append", root, name, checkpoint)
+    return read_current(spark, root, name, rows.schema, ["invoice_item"], "loaded_at")
 
 
 def daily_store_sales(spark: SparkSession, landing: str, root: str, checkpoint: str, name: str = "daily_sales",
-                      copy_delay: str = "1 day", buckets: int = 16, files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1) -> DataFrame:
     """Sales per store and sale date kept from the stream; returns the table."""
     lines = (
         sale_line_stream(spark, landing, files_per_batch)
-        .withWatermark("loaded_at", copy_delay)
-        .dropDuplicatesWithinWatermark(["invoice_item"])
+        .dropDuplicates(["invoice_item"])
         .withColumn("sale_date", parse_sale_date("date"))
         .where(F.col("sale_date").isNotNull())
     )
@@ -72,17 +73,6 @@ def daily_store_sales(spark: SparkSession, landing: str, root: str, checkpoint:
         F.coalesce(F.sum("sale_dollars"), F.lit(0.0)).alias("dollars"),
         F.count("*").alias("lines"),
     )
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        # the updated sums are complete values, so the newest batch wins per key
-        merge_batch(df.withColumn("_version", F.lit(batch_id).cast("long")), batch_id, root, name,
-                    ["store", "sale_date"], "_version", buckets)
-
-    query = (
-        daily.writeStream.outputMode("update").foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_merged(spark, root, name, DAILY_SCHEMA + ", _version bigint").drop("_version")
+    # Each batch holds the new totals of the days it changed, so the latest batch is right.
+    run_to_end(daily, "update", root, name, checkpoint)
+    return read_current(spark, root, name, daily.schema, ["store", "sale_date"])
