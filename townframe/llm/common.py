@@ -26,7 +26,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case; other letters stay. Null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    # Most texts have only ASCII, where ``lower`` does the same in a fraction of the time.
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
