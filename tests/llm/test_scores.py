@@ -62,12 +62,25 @@ def test_language_model_counts_and_normalises(spark):
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(w) + 1, sum(count[x] > 0 for x in w) + 1, total)
         assert found[i].score < 0
-    shares = np.full(LogBilinear(np.ones(386)).bias.shape, 1 / 386)
-    near, far, all_in = LogBilinear(shares).normalised()
-    assert np.allclose(np.exp(near[3] + far[9] - all_in[3, 9]).sum(), 1, atol=1e-4)
+    model, every = LogBilinear(np.full(386, 1 / 386)), np.arange(386)
+    for near, far in ((3, 9), (386, 386), (0, 386)):
+        assert np.allclose(np.exp(model.log_probability(every, every * 0 + near, every * 0 + far)).sum(), 1, atol=1e-4)
     assert score_texts(spark.createDataFrame([], SHAPE)).count() == 0
 
 
+def test_rarer_words_have_a_context_of_their_own(spark):
+    # Invented words with one ending: every second one follows "le", the others "ri". 400 more words are twice as frequent.
+    draw, texts = random.Random(8), []
+    for _ in range(3000):
+        picked = [draw.randrange(800) for _ in range(20)]
+        texts.append(" ".join(f"{'ri' if i % 2 else 'le'} {i}ing f{draw.randrange(400)}x" for i in picked))
+    fits, not_fits = " ".join(f"le {i}ing" for i in range(500, 700, 2)), " ".join(f"le {i}ing" for i in range(501, 701, 2))
+    held = [i for i in range(4000, 5000) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    rows = [(i, t, None, None, 1) for i, t in [*enumerate(texts), *zip(held, (fits, not_fits), strict=True)]]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, SHAPE).coalesce(1)).collect()}
+    assert found[held[0]] > found[held[1]] + 20
+
+
 def test_network_gradients_equal_differences():
     draw, network = np.random.default_rng(0), Network()
     network.p = {k: v.astype(float) + 0.1 for k, v in network.p.items()}

@@ -1,15 +1,19 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 The model predicts a token from the two before it: vectors of the two are added, and a
-token's score is the product of its own vector with this sum, plus a bias. It works on
-frequent words and, for all others, on classes by word ending; within a class a word has
-its smoothed share of the counts. Training is by noise-contrastive estimation in numpy:
-every partition of the training texts improves the shared start, and Spark averages the
-results. Exact normalisers come from matrix products over all pairs of context tokens,
-so the probabilities of all tokens in a context add up to one.
-
-Words are counted by a 64-bit hash over all training texts. Only words that make up at
-least a millionth of the corpus are sent to every task, which bounds their number.
+token's score is the product of its own vector with this sum, plus a bias. Every word
+that is frequent enough has vectors of its own; their number grows with the square root
+of the training tokens. All rarer words share the vectors of their ending, and within an
+ending a word has its smoothed share of the counts.
+
+Probabilities are exact: tokens are dealt into groups of about equal frequency, and the
+context gives first the probability of the group, then that of the token in its group.
+With as many groups as tokens in a group, this takes about twice the square root of the
+vocabulary a token. Training is in numpy: every partition of the training texts improves
+the shared start, and Spark averages the results, each token's by how often it was seen.
+
+Words are counted by a 64-bit hash over all training texts. Only frequent words are sent
+to every task, which bounds their number.
 """
 
 from __future__ import annotations
@@ -26,10 +30,9 @@ from townframe.llm.repeats import keyed_texts, slices
 from townframe.llm.spans import Hashes, text_codes, word_codes
 
 _FREQUENT = 1 << 20
-#: Own classes of frequent words, classes of endings, and two more for the text's end and what is before its start.
-_WORDS, _ENDINGS, _WIDTH = 320, 64, 16
-_END, _START = _WORDS + _ENDINGS, _WORDS + _ENDINGS + 1
-_CLASSES = _START + 1
+#: Words counted at least sqrt(all tokens) / _OWN times have vectors of their own.
+_OWN = 16
+_ENDINGS, _WIDTH = 64, 16
 
 
 def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,96 +45,141 @@ def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 class Vocabulary:
-    """Counts of the frequent words, sizes of the classes, and totals."""
+    """Counts of the frequent words, sizes of the endings, and totals.
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, endings: np.ndarray, texts: int, total: int, distinct: int):
-        """``endings`` has, for each ending class, (words counted, distinct words) of all its words."""
+    Tokens of the model are numbered by falling frequency: words with vectors of their
+    own, endings, a text's end, and last what is before its start.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, ending_of: np.ndarray, endings: np.ndarray, texts: int, total: int, distinct: int):
+        """``endings`` has, for each ending, (words counted, distinct words) of all its words."""
         order = np.argsort(codes)
-        self.codes, self.counts = codes[order], counts[order]
+        self.codes, self.counts, ending_of = codes[order], counts[order], ending_of[order]
         self.total, self.distinct, self.texts = total, distinct, texts
-        self.own = np.full(len(codes), -1)
-        top = np.lexsort((self.codes, -self.counts))[:_WORDS]
-        self.own[top] = np.arange(len(top))
+        top = self.counts * _OWN >= np.sqrt(total)
         self.sizes = endings.astype(np.float64)
-
-    def settle(self, ending_of: np.ndarray) -> None:
-        """Takes the words with a class of their own out of their ending's class."""
-        top = self.own >= 0
         np.subtract.at(self.sizes[:, 0], ending_of[top], self.counts[top])
         np.subtract.at(self.sizes[:, 1], ending_of[top], 1)
-        shares = np.zeros(_CLASSES)
-        shares[self.own[top]] = self.counts[top]
-        shares[_WORDS:_END], shares[_END] = self.sizes[:, 0], self.texts
-        self.shares = (shares + 0.5) / (shares + 0.5)[:_START].sum()
-        self.shares[_START] = 0
+        shares = np.concatenate((self.counts[top], self.sizes[:, 0], [texts])) + 0.5
+        falling = np.argsort(-shares, kind="stable")
+        number = np.argsort(falling)
+        self.own = np.full(len(codes), -1)
+        self.own[top] = number[: top.sum()]
+        self.endings, self.end, self.start = number[top.sum() : -1], number[-1], len(number)
+        self.shares = shares[falling] / shares.sum()
 
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, own class or -1) of each word; -1 for a count that is not held here."""
+        """(count, own number or -1) of each word; -1 for a count that is not held here."""
         if not len(self.codes):
             return np.full(len(codes), -1), np.full(len(codes), -1)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         found = self.codes[at] == codes
         return np.where(found, self.counts[at], -1), np.where(found, self.own[at], -1)
 
-
-def with_ends(classes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(class, class before, class before that) of every token, a text's end included."""
-    marks = firsts[1:]
-    token = np.insert(classes, marks, _END)
-    begin = firsts[:-1] + np.arange(len(marks))
-    near, far = np.roll(token, 1), np.roll(token, 2)
-    near[begin] = far[begin] = _START
-    second = begin + 1
-    far[second[(second < len(token)) & (np.diff(firsts) > 0)]] = _START
-    return token, near, far
+    def with_ends(self, own: np.ndarray, endings: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(token, token before, token before that) of every place, a text's end included."""
+        marks = firsts[1:]
+        token = np.insert(np.where(own >= 0, own, self.endings[endings]), marks, self.end)
+        begin = firsts[:-1] + np.arange(len(marks))
+        near, far = np.roll(token, 1), np.roll(token, 2)
+        near[begin] = far[begin] = self.start
+        second = begin + 1
+        far[second[(second < len(token)) & (np.diff(firsts) > 0)]] = self.start
+        return token, near, far
 
 
 class LogBilinear:
-    """Vectors of tokens as targets and at two distances before them."""
+    """Vectors of tokens as targets and at two distances before them, and of groups as targets."""
 
     def __init__(self, shares: np.ndarray, seed: int = 11):
-        draw = np.random.default_rng(seed)
-        self.bias = np.log(np.maximum(shares, 1e-12)).astype(np.float32)
-        self.near, self.far, self.target = (draw.normal(0, 0.1, (_CLASSES, _WIDTH)).astype(np.float32) for _ in range(3))
-
-    def parts(self) -> list[np.ndarray]:
-        return [self.bias, self.near, self.far, self.target]
-
-    def fit(self, token: np.ndarray, near: np.ndarray, far: np.ndarray, shares: np.ndarray, memory: list[np.ndarray],
-            draw: np.random.Generator, batch: int = 4096, noise: int = 48, rate: float = 0.15) -> None:
-        """One pass of noise-contrastive estimation, with steps that shrink by what ``memory`` has gathered."""
-        log_noise = np.log(np.maximum(shares * noise, 1e-12)).astype(np.float32)
-        order = draw.permutation(len(token))
-        for start in range(0, len(order), batch):
-            at = order[start : start + batch]
+        """``shares`` are the frequencies of all tokens that can follow, falling."""
+        draw, n = np.random.default_rng(seed), len(shares)
+        before = np.cumsum(shares) - shares
+        group = np.unique((before * np.ceil(np.sqrt(n))).astype(np.int64), return_inverse=True)[1]
+        self.group, self.first = group, np.append(np.flatnonzero(np.diff(group, prepend=-1)), n)
+        self.bias = np.log(np.append(shares, 1)).astype(np.float32)
+        self.near, self.far, self.target = (draw.normal(0, 0.1, (n + 1, _WIDTH)).astype(np.float32) for _ in range(3))
+        self.group_bias = np.log(np.add.reduceat(shares, self.first[:-1])).astype(np.float32)
+        self.group_target = draw.normal(0, 0.1, (len(self.group_bias), _WIDTH)).astype(np.float32)
+
+    def _runs(self, token: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
+        """Order of places by group, and for groups of several tokens (from, to) in this order and (from, to) in the vocabulary."""
+        group = self.group[token]
+        order = np.argsort(group.astype(np.int32), kind="stable")
+        at = np.searchsorted(group[order], np.arange(len(self.first)))
+        found = np.flatnonzero((np.diff(at) > 0) & (np.diff(self.first) > 1))
+        return order, list(zip(at[found].tolist(), at[found + 1].tolist(), self.first[found].tolist(), self.first[found + 1].tolist(), strict=True))
+
+    def fit(self, token: np.ndarray, near: np.ndarray, far: np.ndarray, memory: dict[str, np.ndarray],
+            draw: np.random.Generator, batch: int = 16384, rate: float = 0.15) -> None:
+        """One pass of gradient steps that shrink by what ``memory`` has gathered."""
+        def step(name: str, at, gradient: np.ndarray) -> None:
+            gradient = gradient / np.float32(batch)
+            seen = memory[name][at] + gradient**2
+            memory[name][at] = seen
+            getattr(self, name)[at] += rate * gradient / (np.sqrt(seen) + np.float32(1e-6))
+
+        shuffled = draw.permutation(len(token))
+        for start in range(0, len(token), batch):
+            at = shuffled[start : start + batch]
+            order, runs = self._runs(token[at])
+            at = at[order]
             w, a, b = token[at], near[at], far[at]
-            false = draw.choice(_CLASSES, noise, p=shares)
             context = self.near[a] + self.far[b]
-            right = np.einsum("nd,nd->n", context, self.target[w]) + self.bias[w] - log_noise[w]
-            wrong = context @ self.target[false].T + self.bias[false] - log_noise[false]
-            up = (0.5 - 0.5 * np.tanh(0.5 * right)) / len(at)
-            down = -(0.5 + 0.5 * np.tanh(0.5 * wrong)) / len(at)
-            move = up[:, None] * self.target[w] + down @ self.target[false]
-            gradients = [np.bincount(w, up, _CLASSES), _sums(a, move), _sums(b, move), _sums(w, up[:, None] * context)]
-            np.add.at(gradients[0], false, down.sum(axis=0))
-            np.add.at(gradients[3], false, down.T @ context)
-            for part, gradient, seen in zip(self.parts(), gradients, memory, strict=True):
-                seen += gradient**2
-                part += (rate * gradient / (np.sqrt(seen) + 1e-6)).astype(np.float32)
-
-    def normalised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(near x token, far x token, near x far): log-probability of a token is the first two added less the third."""
-        near = self.near @ self.target.T + self.bias
-        far = self.far @ self.target.T
-        near[:, _START] = -1e9
-        high_near, high_far = near.max(axis=1), far.max(axis=1)
-        total = np.exp(near - high_near[:, None]) @ np.exp(far - high_far[:, None]).T
-        return near, far, np.log(total) + high_near[:, None] + high_far[None, :]
-
-
-def _sums(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows that share an index."""
-    return np.stack([np.bincount(index, column, _CLASSES) for column in rows.T], axis=1)
+            miss = _misses(context @ self.group_target.T + self.group_bias, self.group[w])
+            move = miss @ self.group_target
+            step("group_target", slice(None), miss.T @ context)
+            step("group_bias", slice(None), miss.sum(axis=0))
+            for i, j, low, high in runs:
+                miss = _misses(context[i:j] @ self.target[low:high].T + self.bias[low:high], w[i:j] - low)
+                move[i:j] += miss @ self.target[low:high]
+                step("target", slice(low, high), miss.T @ context[i:j])
+                step("bias", slice(low, high), miss.sum(axis=0))
+            for name, index in (("near", a), ("far", b)):
+                order = np.argsort(index, kind="stable")
+                own, first = np.unique(index[order], return_index=True)
+                step(name, own, np.add.reduceat(move[order], first))
+
+    def log_probability(self, token: np.ndarray, near: np.ndarray, far: np.ndarray, batch: int = 1 << 17) -> np.ndarray:
+        """Of each token after the two before it; those of all tokens in a context add up to one."""
+        found = np.zeros(len(token))
+        for start in range(0, len(token), batch):
+            order, runs = self._runs(token[start : start + batch])
+            at = order + start
+            w, context = token[at], self.near[near[at]] + self.far[far[at]]
+            value = _log_share(context, self.group_target, self.group_bias, self.group[w])
+            for i, j, low, high in runs:
+                value[i:j] += _log_share(context[i:j], self.target[low:high], self.bias[low:high], w[i:j] - low)
+            found[at] = value
+        return found
+
+
+def _lower(scores: np.ndarray) -> None:
+    """Shifts each row to a largest score of 0 if any score is too far from it for exponentials."""
+    if scores.max() > 60 or scores.min() < -60:
+        scores -= scores.max(axis=1, keepdims=True)
+
+
+def _misses(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One at the right column less the probabilities, by row."""
+    _lower(scores)
+    np.exp(scores, out=scores)
+    scores *= (-1 / (scores @ np.ones(scores.shape[1], np.float32)))[:, None]
+    scores[np.arange(len(right)), right] += 1
+    return scores
+
+
+def _log_share(context: np.ndarray, target: np.ndarray, bias: np.ndarray, right: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """Log-probability of the right target, by context; so many rows at once stay in the processor's cache."""
+    found = np.empty(len(right), np.float32)
+    for i in range(0, len(right), rows):
+        scores = context[i : i + rows] @ target.T
+        scores += bias
+        _lower(scores)
+        chosen = scores[np.arange(len(scores)), right[i : i + rows]]
+        np.exp(scores, out=scores)
+        found[i : i + rows] = chosen - np.log(scores @ np.ones(len(target), np.float32))
+    return found
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -152,39 +200,47 @@ def fit_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     endings = np.zeros((_ENDINGS, 2))
     endings[by_ending["ending"].to_numpy(int)] = by_ending[["n", "v"]].to_numpy(float)
     total = int(endings[:, 0].sum()) + texts
-    # At most _FREQUENT words can each be so large a part of the whole.
-    often = counts.where(F.col("count") * _FREQUENT >= total).toPandas().sort_values("code")
-    found = Vocabulary(often["code"].to_numpy(), often["count"].to_numpy(), endings, texts, total,
-                       int(endings[:, 1].sum()) + (texts > 0))
-    found.settle(often["ending"].to_numpy())
-    return found
+    # At most _FREQUENT words can each be so large a part of the whole, and _OWN * sqrt(total) have vectors.
+    least = min(total / _FREQUENT, total**0.5 / _OWN)
+    often = counts.where(F.col("count") >= least).toPandas()
+    return Vocabulary(often["code"].to_numpy(), often["count"].to_numpy(), often["ending"].to_numpy(), endings, texts, total,
+                      int(endings[:, 1].sum()) + (texts > 0))
 
 
 def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """A pass over all training texts, in each partition from the same start; then the mean of the results."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    columns = [f"v{i}" for i in range(3 * _WIDTH + 1)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, draw = shared.value, np.random.default_rng(23)
         model = LogBilinear(known.shares)
-        memory, seen = [np.zeros(p.shape) for p in model.parts()], 0
+        memory = {name: np.zeros_like(part) for name, part in vars(model).items() if part.dtype == np.float32}
+        seen = np.zeros(known.start + 1)
         for _, data, ends in slices(batches):
             codes, endings, firsts = tokens(data, ends)
-            own = known.look_up(codes)[1]
-            token, near, far = with_ends(np.where(own >= 0, own, _WORDS + endings), firsts)
-            model.fit(token, near, far, known.shares, memory, draw)
-            seen += len(token)
-        if seen:
-            values = np.concatenate([p.ravel() for p in model.parts()]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))],
-                                             names=["at", "value", "weight"])
-
-    learned = texts.mapInArrow(learn, "at long, value double, weight long").groupBy("at").agg(
-        (F.sum("value") / F.sum("weight")).alias("value")).toPandas().sort_values("at")
-    model, at = LogBilinear(vocabulary.shares), 0
-    for part in model.parts() if len(learned) else ():
-        part[...] = learned["value"].to_numpy()[at : at + part.size].reshape(part.shape)
-        at += part.size
+            token, near, far = known.with_ends(known.look_up(codes)[1], endings, firsts)
+            model.fit(token, near, far, memory, draw)
+            seen += np.bincount(token, minlength=len(seen)) + np.bincount(near, minlength=len(seen))
+        if seen.any():
+            # Groups follow the tokens; they have no vectors before a token.
+            groups = len(model.group_bias)
+            rows = np.vstack((np.column_stack((model.bias, model.target, model.near, model.far)),
+                              np.column_stack((model.group_bias, model.group_target, np.zeros((groups, 2 * _WIDTH))))))
+            weight = np.append(seen, np.full(groups, seen.sum()))
+            at = np.flatnonzero(weight)
+            values = rows[at] * weight[at, None]
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weight[at]), *map(pa.array, values.T)], names=["at", "weight", *columns])
+
+    learned = texts.mapInArrow(learn, ", ".join(["at long", "weight double", *(f"{c} double" for c in columns)])).groupBy("at").agg(
+        *((F.sum(c) / F.sum("weight")).alias(c) for c in columns)).toPandas()
+    model, at, values = LogBilinear(vocabulary.shares), learned["at"].to_numpy(int), learned[columns].to_numpy()
+    token = at <= vocabulary.start
+    model.bias[at[token]] = values[token, 0]
+    for i, part in enumerate((model.target, model.near, model.far)):
+        part[at[token]] = values[token, 1 + i * _WIDTH : 1 + (i + 1) * _WIDTH]
+    group = at[~token] - vocabulary.start - 1
+    model.group_bias[group], model.group_target[group] = values[~token, 0], values[~token, 1 : 1 + _WIDTH]
     return model
 
 
@@ -209,16 +265,15 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts = written(count_words(training), "words")
     vocabulary = fit_vocabulary(counts, training.count())
     model = fit_model(training, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model.normalised()))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (near_by, far_by, totals) = shared.value
+        known, learned = shared.value
         inside = np.log10(known.sizes[:, 0] + 0.5 * (known.sizes[:, 1] + 1))
         for rows, data, ends in slices(batches):
             codes, endings, firsts = tokens(data, ends)
             count, own = known.look_up(codes)
-            token, near, far = with_ends(np.where(own >= 0, own, _WORDS + endings), firsts)
-            by_model = (near_by[near, token] + far_by[far, token] - totals[near, far]) / np.log(10)
+            by_model = learned.log_probability(*known.with_ends(own, endings, firsts)) / np.log(10)
             by_count = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.5), 0)
             last = firsts + np.arange(len(firsts))
             number = np.diff(firsts)
