@@ -147,6 +147,24 @@ def test_trusted_words_lead_to_unusual_forms(spark):
     assert found[6] == "email:14:28" and found[7] == ""
 
 
+def discovered(spark, texts):
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in enumerate(texts)], SHAPE)
+    found = {r[0]: r[1] for r in personal_data(docs).select("doc_id", span_text("found")).collect()}
+    return [[(s.split(":")[0], t[int(s.split(":")[1]) : int(s.split(":")[2])]) for s in found[i].split(",") if s] for i, t in enumerate(texts)]
+
+
+# All numbers and addresses in the tests below are made up.
+def test_found_strings_bring_contexts_of_their_own(spark):
+    usual = [f"a{i} dial +1 201 555 01{i:02d} b{i}" for i in range(10, 30)]
+    unusual = [f"c{i} dial 77x{i} d{i}" for i in range(6)]
+    further = [f"e{i} my number is 77x{i} f{i}" for i in range(6)] + ["g my number is 88x5 h"]
+    plain = [f"there is {w} k{i}" for i, w in enumerate(["rain", "snow", "time", "17", "hope"] * 8)]
+    found = discovered(spark, usual + unusual + further + plain)
+    assert found[20:26] == [[("phone", f"77x{i}")] for i in range(6)]
+    assert found[32] == [("phone", "88x5")]
+    assert not any(found[33:])
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     draw = random.Random(6)
     rows = [(i, [draw.choice([-1.0, 0.25, 0.5]) for _ in range(5)]) for i in range(150)]
