@@ -165,6 +165,12 @@ def test_found_strings_bring_contexts_of_their_own(spark):
     assert not any(found[33:])
 
 
+def test_groups_of_digits_are_one_string(spark):
+    usual = [f"a{i} call +1 201 555 01{i:02d} b{i}" for i in range(10, 20)]
+    found = discovered(spark, [*usual, "x call 020 7946 0958 y", "x call 020-7946 0958.", "x call 020  7946 y", "the 3 4th"])
+    assert found[10:] == [[("phone", "020 7946 0958")], [("phone", "020-7946 0958")], [("phone", "020")], []]
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     draw = random.Random(6)
     rows = [(i, [draw.choice([-1.0, 0.25, 0.5]) for _ in range(5)]) for i in range(150)]

@@ -27,8 +27,9 @@ _FORMS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){13}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
-#: Words that could be an identifier in an unusual form.
-_LOOSE = r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*"
+#: What could be an identifier in an unusual form: groups of digits joined by single spaces or hyphens, or a word.
+_LOOSE = (r"(?<![^\x20\x09-\x0D])(?:[+(]?[0-9]++\)?+(?:[\x20-][0-9]++(?![^\x20\x09-\x0D.,;:!?)-]))++"
+          r"|[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*)")
 #: Characters beside a string in which its contexts are looked for.
 _NEAR = 200
 
