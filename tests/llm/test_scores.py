@@ -171,6 +171,12 @@ def test_groups_of_digits_are_one_string(spark):
     assert found[10:] == [[("phone", "020 7946 0958")], [("phone", "020-7946 0958")], [("phone", "020")], []]
 
 
+def test_patterns_do_not_confirm_themselves(spark):
+    usual = [f"a{i} code +1 201 555 01{i:02d} b{i}" for i in range(10, 20)]
+    found = discovered(spark, usual + [f"c{i} code {i + 100} d{i}" for i in range(40)])
+    assert all(len(spans) == 1 for spans in found[:10]) and not any(found[10:])
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     draw = random.Random(6)
     rows = [(i, [draw.choice([-1.0, 0.25, 0.5]) for _ in range(5)]) for i in range(150)]
