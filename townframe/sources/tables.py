@@ -74,6 +74,26 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES = tuple(SCHEMAS)
 
+# Tables of several sources under each other, and the road layer; the catalog jobs do not list them.
+SCHEMAS |= {
+    "place_listings": _schema(
+        "record_id:l source:s name:s state:s county:s fips:s zip:s longitude:d latitude:d naics_description:s "
+        "address:s city:s point:s occupancy:l feature_class:s date_created:s date_edited:s"
+    ),
+    "child_welfare": _schema(
+        "source:s fips_county_code:s county:s year:l age_group:s child_population:l abused_children:l "
+        "county_point:s victims:l confirmed:l founded:l not_confirmed:l"
+    ),
+    "public_finance": _schema(
+        "record_id:l source:s month_ending:s county_name:s county_fip:s first_payments:l final_payments:l "
+        "weeks_compensated:l benefits_paid:d gnis_feature_id:s county_number:l city:s fiscal_year:l quarter_ending:s "
+        "number_of_returns:l computed_tax:d taxable_sales:d report_status:s tax_district_id:l tax_district:s "
+        "assessment_year:l city_fip:s tax_district_location:s residential:d commercial:d agricultural:d aea:s dist:s "
+        "de_district:s district_name:s revenue_source:s amount:d revenues_per_pupil:d"
+    ),
+    "road_segments": _schema("segment_id:l feature:s"),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
