@@ -1,5 +1,6 @@
 """Model jobs: exact steps on built inputs, and a planted signal the forests must find."""
 
+import math
 import random
 from statistics import mean, stdev
 
@@ -36,6 +37,15 @@ def test_bisect_groups_nest(spark):
     assert len(far) == 1 and far.isdisjoint(near)
 
 
+def test_bisect_goes_on_until_groups_are_settled(spark):
+    # So dense around the middle, the border moves by little in each round.
+    half = [-math.log(1 - (i + 0.5) / 1000) for i in range(1000)]
+    rows = [(f"t{i}", x) for i, x in enumerate([-x for x in half] + half)]
+    groups = {r.fips: r.group for r in learn.bisect(spark.createDataFrame(rows, "fips string, x double"), ["x"], depth=1).collect()}
+    centre = {g: mean(x for f, x in rows if groups[f] == g) for g in "01"}
+    assert all(abs(x - centre[groups[f]]) <= abs(x - centre["10"[int(groups[f])]]) + 1e-9 for f, x in rows)
+
+
 def test_p_values_and_report_exact(spark):
     null = spark.createDataFrame(
         [("o", "exp_roads_pc", "orig", 0, 2.0), ("o", "exp_roads_pc", "perm", 1, 3.0),
