@@ -46,6 +46,14 @@ def test_bisect_goes_on_until_groups_are_settled(spark):
     assert all(abs(x - centre[groups[f]]) <= abs(x - centre["10"[int(groups[f])]]) + 1e-9 for f, x in rows)
 
 
+def test_trees_grow_as_deep_as_the_values_ask_for(spark):
+    # Each split takes off the largest value that is left.
+    rows = [(f"u{i}", "o", float(i % 30), 4.0 ** (i % 30)) for i in range(900)]
+    table = spark.createDataFrame(rows, "unit string, outcome string, x double, value double")
+    models = forest.fit_fold_forests(forest.with_folds(table, "unit"), ["x"], ["o"], trees=1)
+    assert max(tree.depth for model in models.values() for tree in model.trees) > 20
+
+
 def test_p_values_and_report_exact(spark):
     null = spark.createDataFrame(
         [("o", "exp_roads_pc", "orig", 0, 2.0), ("o", "exp_roads_pc", "perm", 1, 3.0),

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 3
-MAX_DEPTH = 20
+#: The deepest trees that MLlib grows.
+MAX_DEPTH = 30
 MIN_LEAF = 5
 _THREADS = 8
 
