@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townframe.session import stored
+
 
 def lookup_left_join(df: DataFrame, lookup: DataFrame, on: dict[str, str]) -> DataFrame:
     """Left join ``df`` to ``lookup`` on ``{df column: lookup column}``.
@@ -54,15 +56,21 @@ def complete_case_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "_pos") -> DataFrame:
-    """Add a dense 0-based position in the given order.
+    """Add a dense 0-based position in the given order (ascending, nulls first).
 
-    The table is sorted (a range-partitioned shuffle) and numbered with
-    ``zipWithIndex``, which counts each partition and offsets the next, so no
-    single task sees all rows.
+    The table is dealt by ranges of the order, sorted and written once; a row's position
+    is its place in its partition plus the rows of all partitions before. Only one count
+    per partition is gathered. Rows equal in ``order`` are numbered in no fixed order,
+    but always the same in what is returned.
     """
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(name, "long")
-    return df.sparkSession.createDataFrame(ordered.rdd.zipWithIndex().map(lambda t: (*t[0], t[1])), schema)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The number that Spark gives a row holds its partition above these bits, its place below.
+    numbered = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    numbered = numbered.withColumn("_part", F.shiftright("_row", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = numbered.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_row").bitwiseAND((1 << 33) - 1) + F.col("_start")
+    return numbered.join(F.broadcast(starts), "_part").select(*df.columns, place.alias(name))
 
 
 def bind_columns(left: DataFrame, right: DataFrame, order_left: Sequence[str], order_right: Sequence[str]) -> DataFrame:
