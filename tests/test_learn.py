@@ -2,13 +2,11 @@
 
 import math
 import random
-from statistics import mean, stdev
+from statistics import mean
 
-import pytest
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from townframe.operators import forest
+from townframe.operators import bagging, forest
 from townframe.plans import learn
 
 
@@ -88,14 +86,14 @@ def test_forests_find_planted_signal(spark):
     survey = spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["town_survey"].fields) for r in rows],
                                    SCHEMAS["town_survey"])
     mm = forest.with_folds(learn.model_matrix_of(survey), "fips_pl").cache()
-    models = forest.fit_fold_forests(mm, learn.FEATURES, list(learn.OUTCOMES), trees=30)
-    pred = forest.score(mm, models, learn.FEATURES, ["fips_pl", "outcome", "value"])
+    pred = bagging.held_out_predictions(mm, "fips_pl", learn.FEATURES, trees=60)
     assert pred.count() == mm.count() == 60 * 7
     quality = {r.outcome: r.rsq for r in forest.fit_quality(pred).collect()}
     assert all(v > 0.5 for v in quality.values()), quality
-    imp = forest.permutation_importance(mm, models, "fips_pl", learn.FEATURES)
+    imp = bagging.ranked(bagging.importances(mm, "fips_pl", learn.FEATURES, trees=60))
     top = {r.outcome: r.feature for r in imp.where(F.col("rank") == 1).collect()}
     assert set(top.values()) == {"exp_public_safety_pc"}, top
+    models = forest.fit_fold_forests(mm, learn.FEATURES, list(learn.OUTCOMES), trees=30)
     prox = forest.proximity_neighbours(mm, models, "fips_pl", learn.FEATURES, k=3)
     rows = prox.collect()
     assert all(0 <= r.proximity <= 1 and r.fips_pl != r.neighbour and 1 <= r.rank <= 3 for r in rows)
@@ -103,23 +101,6 @@ def test_forests_find_planted_signal(spark):
     assert {m.getNumTrees for m in models.values()} == {30}
 
 
-def test_importance_is_the_mean_rise_by_its_standard_error(spark):
-    # made-up towns, and a stand-in for the forests that predicts x, which is the value itself
-    towns = spark.createDataFrame([(f"t{i}", "o", float(i * i), i % 2, float(i * i), float(i)) for i in range(9)],
-                                  "unit string, outcome string, value double, fold int, x double, y double")
-    model = SQLTransformer(statement="SELECT *, x AS prediction FROM __THIS__")
-    models = {("o", 0): model, ("o", 1): model}
-    moved, errors = {}, {}
-    for r in forest.permuted_copies(towns, "unit", ["x", "y"], 3, seed=5).where("feature = 'x'").collect():
-        moved.setdefault(r.perm, []).append(r.x)
-        errors.setdefault((r.fold, r.perm), []).append((r.value - r.x) ** 2)
-    assert [sorted(moved[p]) for p in (1, 2, 3)] == [[float(i * i) for i in range(9)]] * 3
-    rises = [mean(e) for e in errors.values()]
-    found = {r.feature: (r.importance, r["rank"]) for r in
-             forest.permutation_importance(towns, models, "unit", ["x", "y"], permutations=3, seed=5).collect()}
-    assert found == {"x": (pytest.approx(mean(rises) / (stdev(rises) / 6**0.5)), 1), "y": (0.0, 2)}
-
-
 def test_fewer_towns_than_clusters_stand_alone(spark):
     towns = spark.createDataFrame([("b", 1.0), ("a", 2.0)], "fips string, x double")
     assert {tuple(r) for r in learn.best_of_starts(towns, k=3).collect()} == {("a", 0), ("b", 1)}

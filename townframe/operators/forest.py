@@ -1,17 +1,12 @@
-"""Random forests per outcome with held-out predictions, permutation importance and proximity.
-
-A long model table has one row per ``(unit, outcome)`` with the outcome value
-and feature columns. For each outcome the rows are split into ``folds``
-hashed folds; one forest of ``trees`` trees is fitted on all folds but one,
-for each held-out fold. A row's held-out prediction comes from the forest that
-did not see it. MLlib's forests are fitted on the cluster; the
-fits of different outcomes and folds are independent and are submitted
-concurrently from a small driver thread pool. The fitted models stay in a
-driver-side dict keyed by ``(outcome, fold)``.
-
-Permutation importance shuffles one feature among all rows of an outcome (a
-seeded random order joined back on position), rescores each row with the forest
-that did not see it and reports the rise in mean squared error.
+"""Forests of MLlib per outcome, for the proximity of rows, and the fit quality of predictions.
+
+A long model table has one row per ``(unit, outcome)`` with the outcome value and feature
+columns. For each outcome the rows are split into ``folds`` hashed folds; one forest of
+``trees`` trees is fitted on all folds but one, for each held-out fold. MLlib's forests are
+fitted on the cluster; the fits of different outcomes and folds are independent and are
+submitted concurrently from a small driver thread pool. The fitted models stay in a
+driver-side dict keyed by ``(outcome, fold)``. Predictions and importances come from
+:mod:`townframe.operators.bagging`, whose trees know which rows they left out.
 """
 
 from __future__ import annotations
@@ -64,16 +59,6 @@ def fit_fold_forests(mm: DataFrame, features: Sequence[str], outcomes: Sequence[
     return models
 
 
-def score(df: DataFrame, models: dict, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Predictions of each row by the forest of its outcome that held out its fold."""
-    data = assemble(df, features)
-    parts = [
-        m.transform(data.where((F.col("outcome") == o) & (F.col("fold") == f))).select(*keep, "prediction")
-        for (o, f), m in models.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def fit_quality(pred: DataFrame) -> DataFrame:
     """Per outcome: n, held-out MSE, share of variance explained, and the line of value on prediction."""
     err = (F.col("value") - F.col("prediction")) ** 2
@@ -86,52 +71,6 @@ def fit_quality(pred: DataFrame) -> DataFrame:
     ).select("outcome", "n", "mse", (1 - F.try_divide(F.col("mse"), F.col("_var"))).alias("rsq"), "slope", "intercept")
 
 
-def permuted_copies(df: DataFrame, unit: str, features: Sequence[str], permutations: int, seed: int) -> DataFrame:
-    """Copies of every row, one per feature and permutation, with that feature shuffled.
-
-    Within each ``(outcome, feature, perm)`` group the rows are put in a
-    seeded random order and each takes the feature value of the row at its own
-    position in unit order, which is a uniform random permutation per group.
-    """
-    combos = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(p).alias("perm"))
-                       for f in features for p in range(1, permutations + 1)])
-    copies = df.select("*", F.inline(combos))
-    group = ["outcome", "feature", "perm"]
-    value_of = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("double"))])
-    src = copies.select(*group, F.row_number().over(
-        Window.partitionBy(*group).orderBy(F.xxhash64(F.col(unit), F.col("perm"), F.lit(seed)), unit)).alias("_pos"),
-        F.element_at(value_of, F.col("feature")).alias("_moved"))
-    dst = copies.withColumn("_pos", F.row_number().over(Window.partitionBy(*group).orderBy(unit)))
-    moved = dst.join(src, [*group, "_pos"]).drop("_pos")
-    return moved.withColumns({f: F.when(F.col("feature") == f, F.col("_moved")).otherwise(F.col(f).cast("double"))
-                              for f in features}).drop("_moved")
-
-
-def permutation_importance(mm: DataFrame, models: dict, unit: str, features: Sequence[str],
-                           permutations: int = 3, seed: int = 5) -> DataFrame:
-    """Scaled rise in held-out MSE per outcome and feature, with ``rank`` 1 for the largest.
-
-    Each of ``permutations`` shuffles gives one rise per fold forest over its held-out
-    rows; their mean is divided by its standard error across these measurements (the mean
-    itself when they all agree). Three shuffles alone would give an error too uncertain to
-    rank features by.
-    """
-    base = score(mm, models, features, [unit, "outcome", "value", "fold"]).groupBy("outcome", "fold").agg(
-        F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_base"))
-    copies = permuted_copies(mm, unit, features, permutations, seed)
-    scored = score(copies, models, features, [unit, "outcome", "value", "fold", "feature", "perm"])
-    per_perm = scored.groupBy("outcome", "fold", "feature", "perm").agg(
-        F.avg((F.col("value") - F.col("prediction")) ** 2).alias("_mse"))
-    rise = per_perm.join(base, ["outcome", "fold"]).withColumn("_rise", F.col("_mse") - F.col("_base"))
-    agg = rise.groupBy("outcome", "feature").agg(F.avg("_rise").alias("_m"), F.stddev_samp("_rise").alias("_sd"),
-                                                 F.count("*").alias("_k"))
-    se = F.col("_sd") / F.sqrt(F.col("_k"))
-    imp = agg.select("outcome", "feature",
-                     F.when(se > 0, F.col("_m") / se).otherwise(F.col("_m")).alias("importance"))
-    w = Window.partitionBy("outcome").orderBy(F.desc_nulls_last("importance"), "feature")
-    return imp.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def proximity_neighbours(mm: DataFrame, models: dict, unit: str, features: Sequence[str], k: int = 10) -> DataFrame:
     """Top ``k`` most proximate other units per outcome and unit.
 
