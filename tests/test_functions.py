@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from townframe.functions import dates
 from townframe.functions import (
     grade_bands,
     normalize_place_name,
@@ -88,3 +89,12 @@ def test_projection_round_trip(spark):
         assert abs(r.lon2 - r.lon) < 1e-9 and abs(r.lat2 - r.lat) < 1e-9
     on_meridian = df.where(F.col("lon") == -93.0).first()
     assert abs(on_meridian.x - 500000.0) < 1e-6
+
+
+def test_dates_in_many_spellings(spark):
+    cases = {"March 5, 2018": "2018-03-05", "MAR-05-2018": "2018-03-05", "3/5/2018": "2018-03-05", " may. 31 / 1999 ": "1999-05-31",
+             "2/29/2020": "2020-02-29", "2/29/2019": None, "13/1/2018": None, "0/1/2018": None, "Sept 5 2018": None, "March 5 18": None, "March 2018": None,
+             "5 March 2018": None, "Unknown": None, "": None, None: None, "3/5/2018 noon": None, "March 5th, 2018": None, "352018": None}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", dates.parse_date("t").cast("string").alias("d")).collect()
+    assert {r.t: r.d for r in rows} == cases
+    assert str(spark.range(1).select(dates.parse_date(F.lit("2018.Dec.31"), "ymd")).first()[0]) == "2018-12-31"

@@ -25,6 +25,28 @@ def parse_sale_date(c) -> Column:
 
 parse_date_any = parse_sale_date
 
+#: English month names in order.
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december")
+_BETWEEN = r"[ ,./-]+"
+_PARTS = {"m": r"(\d{1,2}|[A-Za-z]+)", "d": r"(\d{1,2})", "y": r"(\d{4})"}
+
+
+def parse_date(c, order: str = "mdy") -> Column:
+    """A date whose month, day and four-digit year stand in ``order``, however they are written.
+
+    Blanks, commas, full stops, hyphens or slashes part them. The month is a number, an
+    English name or its first three letters, in any case. Anything else, and a day that
+    the month lacks, gives null.
+    """
+    text = F.trim(_col(c))
+    pattern = "^" + _BETWEEN.join(_PARTS[p] for p in order) + "$"
+    year, month, day = (F.regexp_extract(text, pattern, order.index(p) + 1) for p in "ymd")
+    name = F.lower(month)
+    number = F.coalesce(*[F.nullif(F.array_position(F.array(*[F.lit(m) for m in names]), name), F.lit(0)).cast("string")
+                          for names in (MONTHS, [m[:3] for m in MONTHS])], month)
+    written = F.concat_ws("-", year, F.lpad(number, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(text.rlike(pattern), F.try_to_date(written, "yyyy-MM-dd"))
+
 
 def utc_date(c) -> Column:
     """Calendar date (UTC) of a timestamp, independent of the session time zone."""
