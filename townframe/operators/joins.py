@@ -55,6 +55,14 @@ def complete_case_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     return left.join(right, list(keys), "inner").dropna()
 
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` dealt by ranges of ``order``, sorted and written once, with its partition (_part) and the row's order in it (_row)."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The number that Spark gives a row holds its partition above these bits, its place below.
+    numbered = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "ranges")
+    return numbered.withColumns({"_part": F.shiftright("_row", 33), "_row": F.col("_row").bitwiseAND((1 << 33) - 1)})
+
+
 def with_position(df: DataFrame, order: Sequence[str], name: str = "_pos") -> DataFrame:
     """Add a dense 0-based position in the given order (ascending, nulls first).
 
@@ -63,14 +71,10 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "_pos") -> Da
     per partition is gathered. Rows equal in ``order`` are numbered in no fixed order,
     but always the same in what is returned.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The number that Spark gives a row holds its partition above these bits, its place below.
-    numbered = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "positions")
-    numbered = numbered.withColumn("_part", F.shiftright("_row", 33))
+    numbered = in_ranges(df, order)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = numbered.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    place = F.col("_row").bitwiseAND((1 << 33) - 1) + F.col("_start")
-    return numbered.join(F.broadcast(starts), "_part").select(*df.columns, place.alias(name))
+    return numbered.join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_row") + F.col("_start")).alias(name))
 
 
 def bind_columns(left: DataFrame, right: DataFrame, order_left: Sequence[str], order_right: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Readers and writers beyond the landed Parquet tables.
 
 * ``read_lines``: text files as ``(file_name, line_no, text)`` in file order.
-* ``read_csv_lines``: CSV after a preamble of ``skip`` lines, typed by a schema.
+* ``read_csv_lines``: CSV after a preamble of ``skip`` lines, typed by a schema; quoted
+  fields may hold line breaks, and large files are still read by several tasks.
 * ``read_matching``: files of a folder whose names match a glob.
 * ``read_jdbc`` / ``write_jdbc``: database tables, read in key ranges in parallel.
 * ``read_folder_tables``: every ``*.parquet`` table of a folder as lazy frames.
@@ -14,36 +15,89 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all files with file_name, block, line_no and text.
+
+    Spark reads a large file in blocks, each by its own task. Within a block the row number
+    that Spark gives rises by one from line to line.
+    """
+    meta = F.col("_metadata")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        meta["file_path"].alias("file_name"), meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("row"), F.col("value").alias("text"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    blocks = blocks.select("file_name", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
+    lines = raw.join(blocks, ["file_name", "block"])
+    return lines.select("file_name", "block", (F.col("row") - F.col("first") + F.col("earlier") + 1).alias("line_no"), "text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line with its 1-based number, for each file under ``path``.
 
-    Each file is read whole by one task (``wholetext``), which keeps line order
-    exact; files must fit in a task's memory. A final empty line after the last
-    newline is not a line.
+    Large files are read by several tasks; only line counts per block are gathered to number
+    the lines. Lines end with a line feed, or a carriage return and a line feed.
+    """
+    return _blocks(spark, path).select("file_name", "line_no", F.regexp_replace("text", r"\r$", "").alias("text"))
+
+
+def read_csv_records(spark: SparkSession, path: str, skip: int = 0) -> DataFrame:
+    """(file_name, line_no, record): the CSV records after ``skip`` lines of preamble.
+
+    A record goes on as long as a quote is open, over several lines and across the blocks
+    in which tasks read a file. Whether a line begins inside quotes follows from the number
+    of quotes before it: counted within the block, and carried from block to block.
+    ``line_no`` is the line on which the record begins.
     """
-    raw = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    lines = raw.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("i", "text"))
-    last = F.max("i").over(Window.partitionBy("file_name"))
-    return lines.withColumn("_last", last).where(~((F.col("i") == F.col("_last")) & (F.col("text") == ""))).select(
-        "file_name", (F.col("i") + 1).cast("long").alias("line_no"), "text")
+    lines = _blocks(spark, path)
+    lines = lines.where(F.col("line_no") > skip).withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'))))
+    so_far = Window.partitionBy("file_name", "block").orderBy("line_no")
+    odd = F.coalesce(F.sum("quotes").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    lines = lines.withColumn("odd", odd)
+    # Where the current record began, if the block began outside quotes (0) or inside them (1).
+    began = {f"began_{p}": F.max(F.when(F.col("odd") == p, F.col("line_no"))).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for p in (0, 1)}
+    lines = lines.withColumns(began)
+
+    in_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.sum("quotes").alias("quotes"), *[F.max(b).alias(b) for b in began])
+    blocks = blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(in_file), F.lit(0)) % 2)
+    last = F.when(F.col("inside") == 0, F.col("began_0")).otherwise(F.col("began_1"))
+    blocks = blocks.select("file_name", "block", "inside", F.max(last).over(in_file).alias("carried"))
+
+    own = F.when(F.col("inside") == 0, F.col("began_0")).otherwise(F.col("began_1"))
+    placed = lines.join(blocks, ["file_name", "block"]).withColumn("start", F.coalesce(own, "carried"))
+    records = placed.groupBy("file_name", F.col("start").alias("line_no")).agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+    return records.select("file_name", "line_no", F.regexp_replace(F.array_join("parts.text", "\n"), r"\r$", "").alias("record"))
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType, skip: int = 0, header: bool = True,
                    sep: str = ",", null_value: str = "NA") -> DataFrame:
-    """CSV whose first ``skip`` lines are a preamble (then a header line when ``header``)."""
-    first = skip + (2 if header else 1)
-    lines = read_lines(spark, path).where(F.col("line_no") >= first)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select("file_name", "line_no",
-                          F.from_csv("text", ddl, {"sep": sep, "nullValue": null_value}).alias("_r"))
-    return parsed.select("file_name", "line_no", "_r.*")
+    """CSV whose first ``skip`` lines are a preamble (then a header line when ``header``).
+
+    ``null_value`` without quotes is null; in quotes it is text. An empty field is null
+    unless its type is text. Fields follow the order of the schema; a missing one is null,
+    and a value of another type is an error.
+    """
+    records = read_csv_records(spark, path, skip).where((F.col("line_no") > skip + int(header)) & (F.col("record") != ""))
+    one = re.escape(sep)
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    fields = F.regexp_extract_all(F.concat("record", F.lit(sep)), F.lit(f"({quoted}|[^{one}]*+){one}"), 1)
+    parsed = records.withColumn("fields", fields)
+
+    def value(at: int, kind: DataType) -> Column:
+        raw = F.get("fields", F.lit(at))
+        bare = F.when(raw != null_value, raw)
+        text = F.when(raw.startswith('"'), F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(bare)
+        return text if isinstance(kind, StringType) else F.nullif(text, F.lit("")).cast(kind)
+
+    return parsed.select("file_name", "line_no", *[value(i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_matching(spark: SparkSession, folder: str, glob: str, fmt: str = "parquet", **options) -> DataFrame:
