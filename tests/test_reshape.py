@@ -19,12 +19,14 @@ def test_zero_filled_month_gives_median_zero(spark):
     assert med == {"A": 0.0, "B": 2.0}
 
 
-def test_every_value_checks_its_size(spark):
+def test_every_value_meets_every_row(spark):
     left = spark.createDataFrame([(1,), (1,), (2,)], "k int")
     right = spark.createDataFrame([("x",), ("y",), ("y",)], "v string")
     assert sorted(tuple(r) for r in with_every_value(left, right, "v").collect()) == [(1, "x"), (1, "y"), (2, "x"), (2, "y")]
-    with pytest.raises(ValueError):
-        with_every_value(left, right, "v", max_values=1)
+    many = spark.range(2500).select(F.when(F.col("id") > 0, F.col("id")).alias("v"))
+    found = with_every_value(left, many, "v")
+    assert found.columns == ["k", "v"] and found.count() == found.distinct().count() == 5000 and found.where("v IS NULL").count() == 2
+    assert with_every_value(left, right.limit(0), "v").count() == 0
 
 
 def test_spread_undoes_gather_and_rejects_repeats(spark):

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most distinct values a panel dimension may have when it is spread onto every
-# row of another dimension; beyond it the panel is almost certainly a mistake.
-MAX_DIMENSION_VALUES = 100_000
+from townframe.operators.joins import with_position
+
+# Values of a panel dimension that are packed into one row.
+BLOCK_VALUES = 1000
 
 
 def gather(df: DataFrame, ids: Sequence[str], values: Sequence[str], key: str = "key", value: str = "value",
@@ -44,21 +45,19 @@ def spread(df: DataFrame, ids: Sequence[str], key: str, value: str, keys: Sequen
     return wide
 
 
-def with_every_value(left: DataFrame, right: DataFrame, column: str,
-                     max_values: int = MAX_DIMENSION_VALUES) -> DataFrame:
-    """Every distinct row of ``left`` once for each distinct value of ``right[column]``.
+def with_every_value(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
+    """Every distinct row of ``left`` once for each distinct value of ``right[column]``, null included.
 
-    The values are counted first (at most ``max_values``, else an error), then
-    written into the plan as a literal array and exploded onto ``left``: the
-    left side is never shuffled and no Cartesian join is planned. The output
-    size is the panel size the caller asked for.
+    The values are packed into blocks; each row meets each block by its number and unpacks
+    it. Neither side is gathered or joined without a key, and what comes out is the
+    product that the caller asked for.
     """
-    values = [r[0] for r in right.select(column).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"with_every_value: more than {max_values} values of {column}")
-    dtype = right.schema[column].dataType
-    literal = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype.simpleString()}>")
-    return left.distinct().select("*", F.explode(literal).alias(column))
+    values = with_position(right.select(column).distinct(), [column], "_at")
+    blocks = values.groupBy(F.floor(F.col("_at") / BLOCK_VALUES).alias("_block")).agg(F.collect_list(F.struct(column)).alias("_values"))
+    count = -(-values.count() // BLOCK_VALUES)
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(count - 1)) if count else F.array().cast("array<bigint>")
+    rows = left.distinct().withColumn("_block", F.explode(numbers))
+    return rows.join(blocks, "_block").select(*left.columns, F.inline("_values"))
 
 
 def complete_panel(df: DataFrame, dims: Sequence[str], along: str, fill: dict) -> DataFrame:

@@ -50,17 +50,17 @@ def run_segments(df: DataFrame, starts: Column, partition: Sequence[str], order:
     return df.withColumn(name, F.sum(F.when(starts, 1).otherwise(0)).over(w))
 
 
-def runs_by_gap(df: DataFrame, order: str, gap: int | float, name: str = "run_no") -> DataFrame:
+def runs_by_gap(df: DataFrame, order: str, gap: int | float, name: str = "run_no", until: str | None = None) -> DataFrame:
     """Number the runs of one long sequence: a run begins with the first row and after every step above ``gap``.
 
     The sequence is the whole table in the order of the numeric column ``order``, which must
-    not be null. It is dealt into ranges; each takes over the last value and the number of
+    not be null; where a row covers a stretch, ``until`` names the column with its end. It is dealt into ranges; each takes over the last value and the number of
     runs from the ranges before it, so only one row per range is gathered.
     """
     ranges, own = Window.orderBy("_part"), Window.partitionBy("_part").orderBy("_row")
-    rows = in_ranges(df, [order])
-    last = rows.groupBy("_part").agg(F.max(order).alias("_last")).select("_part", F.lag("_last").over(ranges).alias("_before"))
-    step = F.col(order) - F.coalesce(F.lag(order).over(own), "_before")
+    rows, end = in_ranges(df, [order]), until or order
+    last = rows.groupBy("_part").agg(F.max(end).alias("_last")).select("_part", F.lag("_last").over(ranges).alias("_before"))
+    step = F.col(order) - F.coalesce(F.lag(end).over(own), "_before")
     rows = rows.join(F.broadcast(last), "_part").withColumn("_starts", F.when(step <= gap, 0).otherwise(1))
     so_far = F.coalesce(F.sum("_starts").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_runs")
     earlier = rows.groupBy("_part").agg(F.sum("_starts").alias("_starts")).select("_part", so_far)

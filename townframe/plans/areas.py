@@ -98,20 +98,24 @@ def _bridge(spark: SparkSession, folder: str) -> DataFrame:
     return areal_weights(spark, folder).join(zip_measures(spark, folder), "zip5", "left")
 
 
-def zip_to_city_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per town: unweighted means of ZIP measures, summed post offices, best trauma level."""
-    b = _bridge(spark, folder)
-    return b.groupBy("city_fips").agg(
-        F.avg("hospital_beds").alias("hospital_beds"),
-        F.min("hospital_trauma_level").cast("int").alias("hospital_trauma_level"),
-        F.avg("firefighters").alias("firefighters"),
-        F.avg("child_care_capacity").alias("child_care_capacity"),
-        F.avg("median_rating").alias("median_rating"),
-        F.avg("liquor_stores").alias("liquor_stores"),
+def roll_up(pairs: DataFrame, *more: str) -> DataFrame:
+    """Per town of (city_fips, ZIP measures): unweighted means, summed post offices, best trauma level.
+
+    ``more`` names further columns to take the mean of.
+    """
+    means = ("hospital_beds", "firefighters", "child_care_capacity", "median_rating", "liquor_stores", *more)
+    return pairs.groupBy("city_fips").agg(
+        F.min("hospital_trauma_level").cast("int").alias("hospital_trauma_level"), *[F.avg(m).alias(m) for m in means],
         F.coalesce(F.sum("n_post_offices"), F.lit(0)).cast("bigint").alias("n_post_offices"),
     )
 
 
+def zip_to_city_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per town: unweighted means of ZIP measures, summed post offices, best trauma level."""
+    return roll_up(_bridge(spark, folder)).select(
+        "city_fips", "hospital_beds", "hospital_trauma_level", "firefighters", "child_care_capacity", "median_rating", "liquor_stores", "n_post_offices")
+
+
 def _weighted_mean(value: str) -> F.Column:
     both = F.col(value).isNotNull() & F.col("weight").isNotNull()
     num = F.sum(F.when(both, F.col(value) * F.col("weight")))

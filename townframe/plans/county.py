@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townframe.functions.dates import parse_mdy
 from townframe.functions.text import strip_suffix, title_case
+from townframe.operators.joins import bind_rows
 from townframe.operators.reshape import gather, with_every_value
+from townframe.plans.finance import month_year, quarter_date
 from townframe.sources.tables import read_table
 
 MEDICAID_MEASURES = ("medneedy_elig", "medneedy_recip", "medneedy_pmt")
@@ -106,6 +108,44 @@ def food_aid_by_county(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _yearly_sum(rows: DataFrame, code: str, year: Column, value: str) -> DataFrame:
+    """Sum of a column per county code and year; null and NaN are skipped, and rows without code or year."""
+    known = F.nanvl(value, F.lit(None).cast("double")) if dict(rows.dtypes)[value] == "double" else F.col(value)
+    rows = rows.select(F.col(code).alias("county_fips"), year.cast("long").alias("year"), known.alias(value)).dropna(subset=["county_fips", "year"])
+    return rows.groupBy("county_fips", "year").agg(F.sum(value).alias(value))
+
+
+def _median_by_code(spark: SparkSession, folder: str, program: str, measure: str, name: str) -> DataFrame:
+    """Yearly median of a monthly aid measure per county code; names that fit no code or several are left out."""
+    codes = read_table(spark, folder, "area_shapes").where("layer = 'county'").groupBy(F.lower(F.trim("name")).alias("_name")).agg(
+        F.min("area_code").alias("county_fips"), F.max("area_code").alias("_other")).where("county_fips = _other")
+    aid = read_table(spark, folder, "aid_monthly").where(F.col("program") == program).withColumn("_name", F.lower(F.trim("county_name")))
+    known = F.nanvl(measure, F.lit(None).cast("double"))
+    return aid.join(codes, "_name").groupBy("county_fips", F.col("cy").alias("year")).agg(F.median(known).alias(name))
+
+
+def county_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Public aid, medical aid, unemployment, child abuse and retail sales side by side per county and year.
+
+    Every source is reduced to one row per county and year, and the rows are put under each
+    other and merged, so none is repeated or lost whatever the other sources hold.
+    """
+    finance, welfare = (read_table(spark, folder, t) for t in ("public_finance", "child_welfare"))
+    medicaid = medicaid_by_county(spark, folder).select(
+        F.lpad(F.col("county_fip").cast("string"), 5, "0").alias("county_fips"), F.col("year").cast("long").alias("year"), "med_elig", "med_pmt")
+    parts = [
+        medicaid,
+        _median_by_code(spark, folder, "family", "cases", "avg_cases"),
+        _median_by_code(spark, folder, "food", "households", "med_households"),
+        _yearly_sum(finance.where("source = 'unemployment_monthly'"), "county_fip", month_year("month_ending"), "benefits_paid"),
+        _yearly_sum(welfare.where("source = 'child_abuse_occurrences'"), "fips_county_code", F.col("year"), "abused_children"),
+        _yearly_sum(finance.where("source = 'sales_tax_quarterly'"), "county_fip", F.year(quarter_date("quarter_ending")), "taxable_sales"),
+    ]
+    panel = bind_rows(parts)
+    measures = ("med_elig", "med_pmt", "avg_cases", "med_households", "benefits_paid", "abused_children", "taxable_sales")
+    return panel.groupBy("county_fips", "year").agg(*[F.max(m).alias(m) for m in measures])
+
+
 # Reference SQL (DuckDB) for the county FIPS lookup.
 COUNTY_FIPS_LOOKUP_SQL = """
 SELECT substr(area_code, 1, 2) AS state_fips, right(area_code, 3) AS county_fips,

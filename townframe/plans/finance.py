@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townframe.functions.fips import split_fips
@@ -17,6 +17,16 @@ def _finance(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return read_table(spark, folder, "public_finance").where(F.col("source") == source)
 
 
+def month_year(month_ending: str) -> Column:
+    """Year of a month's last day; null where the text begins with none."""
+    return F.substring(month_ending, 1, 4).try_cast("int")
+
+
+def quarter_date(quarter_ending: str) -> Column:
+    """A quarter's last day, written with hyphens, slashes or neither."""
+    return F.try_to_date(F.substring(F.regexp_replace(F.trim(quarter_ending), "[-/]", ""), 1, 8), "yyyyMMdd")
+
+
 def child_welfare_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences, victims by age group and assessments, told apart by ``source``, with codes split and coordinates."""
     state, county = split_fips("fips_county_code")
@@ -30,19 +40,17 @@ def child_welfare_by_county(spark: SparkSession, folder: str) -> DataFrame:
 def unemployment_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sums of all benefit measures per county; missing values count as nothing."""
     state, county = split_fips("county_fip")
-    year = F.substring("month_ending", 1, 4).try_cast("int")
     return _finance(spark, folder, "unemployment_monthly").groupBy(
-        year.alias("year"), "county_name", "gnis_feature_id", state.alias("state_fips"), county.alias("county_fips")).agg(
+        month_year("month_ending").alias("year"), "county_name", "gnis_feature_id", state.alias("state_fips"), county.alias("county_fips")).agg(
         *(sum_skip_nulls(m).alias(m) for m in UNEMPLOYMENT_MEASURES))
 
 
 def sales_tax_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Retail sales tax per town and quarter; dates are written with hyphens, slashes or neither."""
     state, county = split_fips("county_fip")
-    day = F.substring(F.regexp_replace(F.trim("quarter_ending"), "[-/]", ""), 1, 8)
     return _finance(spark, folder, "sales_tax_quarterly").select(
         "county_number", "county_name", "city", state.alias("state_fips"), county.alias("county_fips"), "fiscal_year",
-        F.try_to_date(day, "yyyyMMdd").alias("quarter_ending"), "number_of_returns", "computed_tax", "taxable_sales")
+        quarter_date("quarter_ending").alias("quarter_ending"), "number_of_returns", "computed_tax", "taxable_sales")
 
 
 def property_values_clean(spark: SparkSession, folder: str) -> DataFrame:

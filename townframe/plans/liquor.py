@@ -9,12 +9,15 @@ No recipe partitions a window by store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townframe.functions.dates import parse_sale_date, utc_date
 from townframe.functions.points import parse_point
-from townframe.functions.text import parse_zip5, title_case
+from townframe.functions.text import normalize_place_name, parse_zip5, title_case
+from townframe.operators.windows import runs_by_gap
+from townframe.session import checkpoint_dir
+from townframe.sources.publish import publish_table, read_published
 from townframe.sources.tables import read_table
 
 HOME_STATE = "ST"
@@ -80,8 +83,6 @@ def land_liquor_sales(spark: SparkSession, folder: str, target: str) -> dict[str
 
     Returns the counts of rows read, kept, removed as repeats and quarantined.
     """
-    from townframe.sources.publish import publish_table
-
     raw = sales(spark, folder)
     clean = clean_sales(raw)
     kept = publish_table(clean, target, "liquor_sales_clean")
@@ -115,12 +116,12 @@ def dated_lines(spark: SparkSession, folder: str, *columns) -> DataFrame:
     return parsed.where(F.col("sale_date").isNotNull()).distinct()
 
 
-def liquor_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Median over years of each town's yearly store count and yearly sales."""
+def sales_by_town(spark: SparkSession, folder: str, town: Column) -> DataFrame:
+    """Median over years of the yearly store count and yearly sales, by the town that ``town`` makes of a line's city."""
     in_state = sales(spark, folder).where(F.col("state") == HOME_STATE)
     yearly = (
         in_state.select("invoice_item", parse_sale_date("date").alias("sale_date"),
-                        title_case(F.trim("city")).alias("city"), "store", "sale_dollars")
+                        town.alias("city"), "store", "sale_dollars")
         .where(F.col("sale_date").isNotNull())
         .distinct()
         .groupBy("city", F.year("sale_date").alias("year"))
@@ -136,6 +137,64 @@ def liquor_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def liquor_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Median over years of each town's yearly store count and yearly sales."""
+    return sales_by_town(spark, folder, title_case(F.trim("city")))
+
+
+def store_locations(raw: DataFrame) -> DataFrame:
+    """One row per store: its most frequent point, ZIP and town over its distinct lines.
+
+    Lines without a value do not count for it. Equally frequent points go by the smallest
+    longitude, then latitude, ZIPs and towns by code point. Values are counted before they
+    are compared, so a store with a tenth of all lines is no large group.
+    """
+    point, town = parse_point("store_location"), F.trim(normalize_place_name("city"))
+    lines = raw.select("invoice_item", "store", point["lon"].alias("lon"), point["lat"].alias("lat"), parse_zip5("zipcode").alias("zip5"),
+                       F.nullif(town, F.lit("")).alias("town")).distinct()
+    none, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), lon.alias("lon"), lat.alias("lat"), value.alias("value")) for kind, lon, lat, value in (
+        ("point", F.col("lon"), F.col("lat"), text), ("zip5", none, none, F.col("zip5")), ("town", none, none, F.col("town")))])
+    counts = lines.select("store", F.inline(kinds)).groupBy("store", "kind", "lon", "lat", "value").agg((-F.count(F.lit(1))).alias("rarity"))
+
+    def usual(kind: str, *columns: str) -> Column:
+        known = (F.col("kind") == kind) & F.col(columns[0]).isNotNull()
+        return F.min(F.when(known, F.struct("rarity", *columns)))
+
+    found = counts.groupBy("store").agg(usual("point", "lon", "lat").alias("point"), usual("zip5", "value").alias("zip"), usual("town", "value").alias("place"))
+    return found.select("store", "point.lon", "point.lat", F.col("zip.value").alias("zip5"), F.col("place.value").alias("town"))
+
+
+def liquor_store_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The store table, published under the shared folder for the jobs that read it."""
+    root = f"{checkpoint_dir(spark)}/published"
+    publish_table(store_locations(sales(spark, folder)), root, "liquor_store_locations")
+    return read_published(spark, root, "liquor_store_locations")
+
+
+def feed_runs(raw: DataFrame, silence_s: int = 3600) -> DataFrame:
+    """Runs of deliveries: one ends where nothing arrives for more than ``silence_s`` seconds.
+
+    Lines that arrive in one slot of that length belong to one run in any case, so they are
+    combined first, and only slots are put in order.
+    """
+    gap = silence_s * 1_000_000
+    at = F.unix_micros("loaded_at")
+    slots = raw.where("loaded_at IS NOT NULL").groupBy(F.floor(at / gap).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("rows_loaded"), F.min(parse_sale_date("date")).alias("oldest_sale"))
+    runs = runs_by_gap(slots, "first", gap, until="last").groupBy("run_no").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows_loaded").alias("rows_loaded"), F.min("oldest_sale").alias("oldest_sale"))
+    before = runs.select((F.col("run_no") + 1).alias("run_no"), F.col("last").alias("before"))
+    return runs.join(before, "run_no", "left").select(
+        "run_no", F.timestamp_micros("first").alias("first_loaded"), F.timestamp_micros("last").alias("last_loaded"), "rows_loaded",
+        ((F.col("first") - F.col("before")) / 1e6).alias("silence_s"), "oldest_sale")
+
+
+def sales_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """When the sale-line feed was delivering, how long it was silent, and how far back it reached."""
+    return feed_runs(sales(spark, folder))
+
+
 def store_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, bottles, dollars and litres per store and year."""
     return (
