@@ -78,17 +78,24 @@ def liquor_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(sales(spark, folder))
 
 
-def land_liquor_sales(spark: SparkSession, folder: str, target: str) -> dict[str, int]:
-    """Publish the clean table and its quarantine under ``target``, replacing earlier versions.
+def land_liquor_sales(raw: DataFrame, root: str) -> DataFrame:
+    """Publish the clean table, its quarantine and a report under ``root``, replacing earlier versions.
 
-    Returns the counts of rows read, kept, removed as repeats and quarantined.
+    Returns the report: rows_read, rows_kept, rows_deduplicated and rows_quarantined.
     """
-    raw = sales(spark, folder)
-    clean = clean_sales(raw)
-    kept = publish_table(clean, target, "liquor_sales_clean")
-    bad = publish_table(quarantine(raw), target, "liquor_sales_quarantine")
+    kept = publish_table(clean_sales(raw), root, "liquor_sales_clean")
+    bad = publish_table(quarantine(raw), root, "liquor_sales_quarantine")
     read = raw.count()
-    return {"rows_read": read, "rows_kept": kept, "rows_deduplicated": read - kept, "rows_quarantined": bad}
+    report = raw.sparkSession.createDataFrame([(read, kept, read - kept, bad)], "rows_read long, rows_kept long, rows_deduplicated long, rows_quarantined long")
+    publish_table(report, root, "liquor_sales_report")
+    return report
+
+
+def landed_liquor_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean sale-line table as published under the shared folder, with its quarantine and report beside it."""
+    root = f"{checkpoint_dir(spark)}/published"
+    land_liquor_sales(sales(spark, folder), root)
+    return read_published(spark, root, "liquor_sales_clean")
 
 
 def liquor_stores_by_zip(spark: SparkSession, folder: str) -> DataFrame:
