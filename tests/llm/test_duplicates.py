@@ -1,11 +1,13 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import SHAPE, odd_documents, texts_of
 from townframe.llm.exact_dedup import exact_duplicates, split_buckets
 from townframe.llm.jaccard_join import similar_documents
+from townframe.llm.spans import word_codes
 from townframe.llm.substring_dedup import without_repeated_words
 from townframe.llm.suffix_dedup import without_repeated_bytes
 
@@ -83,3 +85,13 @@ def test_empty_tables_and_null_keys(spark, operator):
     assert operator(spark.createDataFrame([], SHAPE)).count() == 0
     rows = operator(spark.createDataFrame([(None, "a b", None, None, 1), (3, None, None, None, 1), (3, None, None, None, 1)], SHAPE)).collect()
     assert sorted(str(r[0]) for r in rows) == ["3", "3", "None"]
+
+
+def test_regular_words_do_not_share_a_hash():
+    # Words of two letters laid out so that their polynomials agree modulo every power of two.
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    codes, _, _ = word_codes(np.frombuffer(f"{word} {other} {word}".encode(), np.uint8))
+    assert codes[0] == codes[2] != codes[1]

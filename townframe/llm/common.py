@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townframe.session import checkpoint_dir
+from townframe.session import stored
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,11 +17,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a table in the shared checkpoint folder and read again.
 
-    Cuts the lineage: work done so far survives lost executors and is not repeated.
+    Cuts the lineage: work done so far survives lost executors and is not repeated. Nothing
+    needs its shuffle files any more, but Spark keeps them until the driver collects its
+    garbage, which may come after the disks are full; so that is asked for here.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = stored(df, name)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
 
 
 def lower_ascii(text: Column) -> Column:

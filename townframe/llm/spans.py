@@ -11,7 +11,6 @@ from __future__ import annotations
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACE = np.uint64((1 << 30) - 1)
 
 
@@ -22,32 +21,46 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(base: int, prime: np.uint64, n: int) -> np.ndarray:
+    found = np.ones(1, np.uint64)
+    while len(found) < n:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), int(prime))) % prime])
+    return found
+
+
 class Hashes:
-    """Hashes of any stretch of a sequence of 64-bit codes, equal for equal content."""
+    """Hashes of any stretch of a sequence of 64-bit codes, equal for equal content.
+
+    Two polynomials, each modulo a prime just below 2^32, so that products fit 64 bits. Modulo
+    a power of two, some regular sequences would share their hash whatever the base.
+    """
 
-    _powers = np.ones(1, dtype=np.uint64)
-    _inverses = np.ones(1, dtype=np.uint64)
+    _primes = (np.uint64(4294967291), np.uint64(4294967279))
+    _bases = (0x9E3779B9, 0x85EBCA6B)
+    _tables = [(np.ones(1, np.uint64), np.ones(1, np.uint64))] * 2
 
     def __init__(self, codes: np.ndarray):
         n = len(codes) + 1
-        if len(Hashes._powers) < n:
-            with np.errstate(over="ignore"):
-                steps = np.full(n, _BASE), np.full(n, _INVERSE)
-                for step in steps:
-                    step[0] = 1
-                Hashes._powers, Hashes._inverses = (np.cumprod(step) for step in steps)
-        self.sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(codes * Hashes._powers[: n - 1], out=self.sums[1:])
+        if len(Hashes._tables[0][0]) < n:
+            Hashes._tables = [(_powers(b, p, n), _powers(pow(b, -1, int(p)), p, n)) for b, p in zip(Hashes._bases, Hashes._primes, strict=True)]
+        self.sums = []
+        for (powers, _), prime, half in zip(Hashes._tables, Hashes._primes, (codes & np.uint64(0xFFFFFFFF), codes >> np.uint64(32)), strict=True):
+            sums = np.zeros(n, np.uint64)
+            np.cumsum(half * powers[: n - 1] % prime, out=sums[1:])
+            self.sums.append(sums)
+
+    def _mixed(self, totals: list[np.ndarray], inverses: list[np.ndarray], length: np.ndarray) -> np.ndarray:
+        low, high = (t % p * i % p for t, p, i in zip(totals, Hashes._primes, inverses, strict=True))
+        return mixed((high << np.uint64(32) | low) + length)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Of the codes from each ``start`` up to its ``end``; lengths count too."""
-        total = (self.sums[end] - self.sums[start]) * Hashes._inverses[start]
-        return mixed(total + (end - start).astype(np.uint64))
+        return self._mixed([s[end] - s[start] for s in self.sums], [t[1][start] for t in Hashes._tables], (end - start).astype(np.uint64))
 
     def every(self, length: int) -> np.ndarray:
         """Of all stretches of one length."""
-        total = (self.sums[length:] - self.sums[:-length]) * Hashes._inverses[: len(self.sums) - length]
-        return mixed(total + np.uint64(length))
+        last = len(self.sums[0]) - length
+        return self._mixed([s[length:] - s[:-length] for s in self.sums], [t[1][:last] for t in Hashes._tables], np.uint64(length))
 
 
 def text_codes(data: np.ndarray) -> np.ndarray:
