@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townframe.llm.bpe import encode_and_decode
@@ -20,33 +20,57 @@ from townframe.llm.mixing import mix_sources
 from townframe.llm.toxicity import fit_toxicity, toxicity_scores
 
 
+def _as_rows(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Each document as one value ``row``, beside the columns that a stage needs; so their names never clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[c.alias(name) for name, c in columns.items()])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the classifier, learned from the folder's labels, scores 0.5 or more."""
+    """Drops documents that the classifier, learned from the folder's labels, scores 0.5 or more.
+
+    Null and empty texts are scored like texts without words. Repeated rows share their score.
+    """
     raw = spark.read.parquet(f"{folder}/documents.parquet")
     model = fit_toxicity(raw, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity_scores(docs, model).where("score < 0.5").select(docs.columns)
+    return toxicity_scores(_as_rows(docs, text=F.col("text")), model).where("score < 0.5").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one row of each group of equal texts: that with the largest ``doc_id``."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct()
-    named = docs.withColumn("_digest", F.sha2(lower_ascii(F.col("text")), 256))
-    found = named.join(kept, named["doc_id"].eqNullSafe(kept["_id"]) & (named["_digest"] == kept["_text"]))
-    return found.dropDuplicates(["_text"]).select(docs.columns)
+    """Keeps one row of each group of equal texts: that with the largest ``doc_id``; null texts are empty.
+
+    Of rows alike in ``doc_id`` and text one stays. The rows to go are few and known by key
+    and digest, so the texts themselves need not be shuffled again to drop them.
+    """
+    found = exact_duplicates(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    special = written(found.where("NOT kept OR rows > 1"), "copies")
+    named = _as_rows(docs, key=F.col("doc_id"), body=F.sha2(lower_ascii(F.col("text")), 256))
+    one = special.where("kept").select("id", "digest")
+    same = lambda side: named["key"].eqNullSafe(side["id"]) & (named["body"] == side["digest"])
+    repeated = named.join(one, same(one), "left_semi").dropDuplicates(["key", "body"])
+    return named.join(special, same(special), "left_anti").unionByName(repeated).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group linked by sharing four in five of their five-word sequences."""
-    first = similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]), "left_semi")
+    """Keeps one document of each group linked by sharing four in five of their five-word sequences.
+
+    Texts without words are linked with nothing and stay. Rows that share a ``doc_id`` stay or go together.
+    """
+    found = similar_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(F.min("component_id").alias("first"))
+    gone = written(found.where(~F.col("id").eqNullSafe(F.col("first"))).select("id"), "near-copies")
+    named = _as_rows(docs, key=F.col("doc_id"))
+    return named.join(gone, named["key"].eqNullSafe(gone["id"]), "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes each document as often as the source weights ask for; copies are repeated rows."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    taken = mix_sources(keyed, key="_key").groupBy("_key").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    rows = keyed.dropDuplicates(["_key"]).join(taken, "_key")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Takes each document as often as the source weights ask for; copies are repeated rows.
+
+    Rows alike in ``doc_id`` and text count as one document. Texts without words take no part.
+    """
+    keyed = _as_rows(docs, key=F.struct("doc_id", F.xxhash64("text").alias("text")), source=F.col("source"), text=F.col("text"))
+    taken = mix_sources(keyed, key="key").groupBy(F.col("key").alias("taken")).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    rows = keyed.select("row", "key").dropDuplicates(["key"]).join(taken, F.col("key") == F.col("taken"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long")))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
