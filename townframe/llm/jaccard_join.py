@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townframe.llm.common import lower_ascii, written
+from townframe.llm.common import discard, lower_ascii, written
 from townframe.llm.components import components
 from townframe.llm.repeats import keyed_texts, slices
 from townframe.llm.spans import Hashes, mixed, word_codes
@@ -156,7 +156,7 @@ def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar. Sets are built only for documents in a pair."""
+    """Written table of the pairs (a, b) whose sets are similar. Sets are built only for documents in a pair."""
     pairs = written(pairs, "pairs")
     names = written(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "names")
 
@@ -166,6 +166,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     sets = texts.join(names, "doc").mapInArrow(pack, "doc long, tokens binary").dropDuplicates(["doc"])
     sets = written(sets, "tokens")
+    discard(names)
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -177,7 +178,9 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             yield batch.loc[keep, ["a", "b"]]
 
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return both.select("a", "b", "left", "right").mapInPandas(check, "a long, b long")
+    links = written(both.select("a", "b", "left", "right").mapInPandas(check, "a long, b long"), "links")
+    discard(pairs, sets)
+    return links
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -222,8 +225,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     dealt = written(chosen.mapInArrow(as_batches(prefixes), "doc long, class long, size long, keys array<long>, sketch binary"), "prefixes")
     keys = dealt.select("doc", "class", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = written(keys.join(written(shared, "shared"), "key"), "met")
-    sketches = dealt.select("doc", "class", "size", "sketch").dropDuplicates(["doc", "class"])
+    shared = written(shared, "shared")
+    met = written(keys.join(shared, "key"), "met")
+    sketches = written(dealt.select("doc", "class", "size", "sketch").dropDuplicates(["doc", "class"]), "sketches")
+    discard(shared, dealt)
 
     # A bucket of many sets becomes cells: each set meets every block of the bucket once.
     blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
@@ -234,7 +239,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Near copies meet in many buckets; of cells with the same sets one is enough.
     alike = cells.groupBy("cell").agg(F.sort_array(F.collect_list("doc")).alias("docs"), F.first("class").alias("class"))
     alike = alike.where(F.size("docs") > 1).groupBy(F.xxhash64("docs"), F.xxhash64(F.reverse("docs")), "class").agg(F.min("cell").alias("cell"))
-    cells = written(cells.join(written(alike.select("cell"), "alike"), "cell"), "cells")
+    alike = written(alike.select("cell"), "alike")
+    cells = written(cells.join(alike, "cell"), "cells")
+    discard(met, alike)
 
     def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
         found = rows.join(roots.toDF("doc", "root"), "doc", "left")
@@ -266,15 +273,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lead = cells.groupBy("cell").agg(F.min("doc").alias("a"))
     star = cells.join(lead, "cell").where("doc != a").groupBy("a", F.col("doc").alias("b"), "class").count()
     star = star.groupBy("b").agg(F.max(F.struct("count", "a", "class")).alias("best")).select("b", "best.a", "best.class")
-    links = written(verified(plausible(star, sketches, percent), texts, width, percent), "links")
+    links = verified(plausible(star, sketches, percent), texts, width, percent)
     rooted = written(with_roots(cells, components(links)), "rooted")
+    discard(cells)
     split = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = written(rooted.join(written(split.select("cell"), "split"), "cell"), "unsettled")
     members = unsettled.join(sketches.withColumnRenamed("sketch", "prefixes"), ["doc", "class"])
     members = written(members, "members")
+    discard(rooted, unsettled, sketches)
     links = written(links.unionByName(verified(pairs(members, connected=False), texts, width, percent)), "links")
     members = with_roots(members.drop("root"), components(links))
-    links = links.unionByName(written(verified(pairs(members, connected=True), texts, width, percent), "links"))
+    links = links.unionByName(verified(pairs(members, connected=True), texts, width, percent))
     roots = components(links)
     named = distinct.join(roots.toDF("first", "root"), "first", "left").select(
         *own, F.coalesce("root", "first").alias("root"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townframe.llm.common import written
+from townframe.llm.common import discard, written
 from townframe.llm.spans import Hashes, runs, text_codes, word_codes
 
 #: Bytes of text hashed at a time, and windows compared in one bucket.
@@ -135,7 +135,7 @@ def unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def compare_windows(asked: DataFrame, unit: Unit, buckets: int) -> DataFrame:
-    """(doc, tag, marks): single windows, of the runs in the column ``asked``, that stand earlier too.
+    """Written table (doc, tag, marks): single windows, of the runs in the column ``asked``, that stand earlier too.
 
     ``marks`` packs their starts as 32-bit numbers. Windows go to buckets by content, what
     is found goes back by text; strings repeated within a slice are settled there.
@@ -175,7 +175,9 @@ def compare_windows(asked: DataFrame, unit: Unit, buckets: int) -> DataFrame:
     dealt = written(asked.mapInArrow(spread, _PARCEL_SCHEMA), "windows")
     found = dealt.where("number >= 0").groupBy("number").applyInPandas(compare, _PARCEL_SCHEMA)
     told = dealt.where("number < 0").unionByName(found)
-    return told.groupBy("number").applyInPandas(report, "doc long, tag long, marks binary")
+    marks = written(told.groupBy("number").applyInPandas(report, "doc long, tag long, marks binary"), "marks")
+    discard(dealt)
+    return marks
 
 
 def in_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,18 +198,22 @@ def with_repeats(docs: DataFrame, unit: Unit) -> DataFrame:
     anchors = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("times"), F.min("content").alias("one"), F.max("content").alias("other"))
     anchors = anchors.where("times > 1").select("anchor", (F.col("one") != F.col("other")).alias("differs"))
-    met = written(found.join(written(anchors, "anchors"), "anchor").drop("anchor"), "runs")
+    anchors = written(anchors, "anchors")
+    runs_met = written(found.join(anchors, "anchor").drop("anchor"), "runs")
+    discard(anchors)
     place = F.struct("doc", "tag", "start") if unit.within else F.struct("doc")
-    first = met.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    first = runs_met.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     # Written first, so that the join can split a content that very many texts share.
-    met = met.join(written(first.drop("times"), "firsts"), "content", "left")
+    firsts = written(first.drop("times"), "firsts")
+    met = runs_met.join(firsts, "content", "left")
     whole = F.col("first").isNotNull() & (F.col("first") != place)
     run = F.struct("start", "count")
     marked = written(met.where(whole | F.col("differs")).groupBy("doc", "tag").agg(
         F.collect_list(F.when(whole, run)).alias("whole"), F.collect_list(F.when(~whole, run)).alias("asked")), "marked")
+    discard(runs_met, firsts)
     windows = marked.select(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, r: n + r["count"]))).first()[0]
     asked = docs.join(marked.where(F.size("asked") > 0).drop("whole"), ["doc", "tag"])
-    single = written(compare_windows(asked, unit, max(1, (windows or 0) // _BUCKET)), "marks")
+    single = compare_windows(asked, unit, max(1, (windows or 0) // _BUCKET))
     return docs.join(marked.drop("asked"), ["doc", "tag"], "left").join(single, ["doc", "tag"], "left")
 
 

@@ -41,7 +41,7 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     at, inside = at[at <= last], inside[at <= last]
     grams = Hashes(text_codes(data)).of(at, np.minimum(at + _GRAM, end[inside]))
     first = np.searchsorted(inside, np.arange(len(start)))
-    return (codes % np.uint64(_BUCKETS)).astype(np.int64), (grams % np.uint64(_BUCKETS)).astype(np.int64), first, start
+    return (codes % np.uint64(_BUCKETS)).astype(np.int32), (grams % np.uint64(_BUCKETS)).astype(np.int32), first, start
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, ratio: float) -> np.ndarray:
