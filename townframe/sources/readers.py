@@ -8,8 +8,8 @@
 * ``read_folder_tables``: every ``*.parquet`` table of a folder as lazy frames.
 * ``read_landed_json``: landed JSON pages of an open-data portal, one row per record,
   nested fields flattened.
-* ``read_geojson``: GeoJSON feature collections, one row per feature with its
-  properties and a 2D WKT geometry (multi-part lines split into single lines).
+* ``read_geojson``: GeoJSON feature collections, one row per point, line or polygon
+  of a feature with its properties and 2D WKT.
 * ``write_snapshot`` / ``read_snapshot``: named tables between stages as Parquet.
 """
 
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from townframe.sources.geojson import with_shapes, wkt_of
+
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     """Lines of all files with file_name, block, line_no and text.
@@ -155,41 +157,23 @@ def read_landed_json(spark: SparkSession, path: str, records: str | None = None)
     return flatten(raw)
 
 
-def _xy(p):
-    return F.concat_ws(" ", p[0].cast("string"), p[1].cast("string"))
-
-
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature (multi-line features split into single lines) with 2D WKT.
+    """One row per point, line or polygon of every feature, with 2D WKT; a feature without any keeps one row.
 
-    Properties become columns; ``feature_no`` numbers features per file and
-    ``part`` numbers the single lines of a multi-line feature. Third and fourth
-    coordinates (Z, M) are dropped.
+    Properties become columns; ``feature_no`` numbers features per file and ``part`` the
+    shapes of a feature, members of collections included. Third and fourth coordinates
+    (Z, M) are dropped.
     """
     inferred = spark.read.option("multiLine", True).json(path).schema
     props = inferred["features"].dataType.elementType["properties"].dataType
-    # coordinates nest to different depths per geometry type: keep them as JSON text
-    schema = StructType().add("features", ArrayType(StructType().add("properties", props).add(
-        "geometry", StructType().add("type", "string").add("coordinates", "string"))))
+    # coordinates nest to different depths per geometry type: keep the geometry as JSON text
+    schema = StructType().add("features", ArrayType(StructType().add("properties", props).add("geometry", "string")))
     raw = spark.read.option("multiLine", True).schema(schema).json(path)
-    feats = raw.select(F.posexplode("features").alias("feature_no", "_f"))
-    geom = F.col("_f.geometry")
-    gtype = geom["type"]
-    coords = geom["coordinates"]
-    pts1 = F.from_json(coords, "array<double>")
-    pts2 = F.from_json(coords, "array<array<double>>")
-    pts3 = F.from_json(coords, "array<array<array<double>>>")
-    line = lambda arr: F.concat(F.lit("LINESTRING ("), F.array_join(F.transform(arr, _xy), ", "), F.lit(")"))
-    parts = (
-        F.when(gtype == "Point", F.array(F.concat(F.lit("POINT ("), _xy(pts1), F.lit(")"))))
-        .when(gtype == "LineString", F.array(line(pts2)))
-        .when(gtype == "MultiLineString", F.transform(pts3, line))
-        .when(gtype == "Polygon", F.array(F.concat(F.lit("POLYGON ("), F.array_join(F.transform(
-            pts3, lambda r: F.concat(F.lit("("), F.array_join(F.transform(r, _xy), ", "), F.lit(")"))), ", "), F.lit(")"))))
-    )
-    out = feats.select("feature_no", F.col("_f.properties").alias("properties"), gtype.alias("geometry_type"),
-                       F.posexplode(parts).alias("part", "wkt"))
-    return flatten(out.select("feature_no", "part", "geometry_type", "wkt", "properties")).withColumnsRenamed(
+    feats = with_shapes(raw.select(F.posexplode("features").alias("feature_no", "_f")).select("feature_no", "_f.*"), "geometry")
+    out = feats.select("feature_no", "properties", F.get_json_object("geometry", "$.type").alias("geometry_type"),
+                       F.posexplode_outer("shapes").alias("part", "_shape"))
+    out = out.select("feature_no", "part", "geometry_type", wkt_of(F.col("_shape")).alias("wkt"), "properties")
+    return flatten(out).withColumnsRenamed(
         {c: c[len("properties_"):] for c in flatten(out.select("properties")).columns})
 
 
