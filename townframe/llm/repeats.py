@@ -24,7 +24,7 @@ from townframe.llm.common import discard, written
 from townframe.llm.spans import Hashes, runs, text_codes, word_codes
 
 #: Bytes of text hashed at a time, and windows compared in one bucket.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _BUCKET = 1 << 18
 
 
