@@ -2,7 +2,7 @@
 
 import re
 
-from townframe.plans import liquor
+from townframe.plans import catalog, liquor
 from townframe.sources.tables import SCHEMAS
 
 
@@ -27,3 +27,10 @@ def test_repeated_lines_are_compared_without_shuffling_them(spark, tmp_path, cap
     found = liquor.liquor_duplicate_lines(spark, folder)
     assert {tuple(r) for r in found.collect()} == {("a", 2, True), ("b", 2, False), ("c", 2, True)}
     assert shuffled_columns(found, capsys) == {"invoice_item"}
+
+
+def test_distinct_rows_are_counted_without_shuffling_them(spark, tmp_path, capsys):
+    folder = sale_lines(spark, tmp_path, [{"city": "X"}, {"city": "X"}, {"county": "X"}, {"city": "X", "county": "X"}, {}, {}])
+    found = catalog.catalog_row_counts(spark, folder, ["liquor_sales"])
+    assert [tuple(r) for r in found.collect()] == [("liquor_sales", 6, 22, 4)]
+    assert shuffled_columns(found, capsys) <= {"_row_0", "_row_1"}

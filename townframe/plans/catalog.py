@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 from townframe.functions.dates import parse_mdy, parse_sale_date
 from townframe.functions.text import zip_class
 from townframe.operators.clean import column_distinct_counts, repaired_names
+from townframe.operators.tables import row_hash
 from townframe.sources.tables import SOURCE_TABLES, read_table
 
 
@@ -19,11 +20,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def catalog_row_counts(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> DataFrame:
-    """Rows, columns and distinct rows of every source table."""
+    """Rows, columns and distinct rows of every source table.
+
+    Rows are told apart by two independent 64-bit hashes, so no row is shuffled whole.
+    """
     parts = []
     for name in tables:
         df = read_table(spark, folder, name)
-        counts = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).agg(
+        rows = df.select(*[row_hash(df.columns, seed).alias(f"_row_{seed}") for seed in (0, 1)])
+        counts = rows.groupBy("_row_0", "_row_1").agg(F.count("*").alias("_n")).agg(
             F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
         parts.append(counts.select(
             F.lit(name).alias("table_name"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
