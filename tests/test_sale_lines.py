@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from townframe.plans import catalog, liquor
 from townframe.sources.tables import SCHEMAS
 
@@ -34,3 +37,16 @@ def test_distinct_rows_are_counted_without_shuffling_them(spark, tmp_path, capsy
     found = catalog.catalog_row_counts(spark, folder, ["liquor_sales"])
     assert [tuple(r) for r in found.collect()] == [("liquor_sales", 6, 22, 4)]
     assert shuffled_columns(found, capsys) <= {"_row_0", "_row_1"}
+
+
+def test_quartiles_are_exact_without_all_values_in_one_task(spark, capsys):
+    spread = "CASE WHEN id % 7 = 0 THEN NULL WHEN id % 11 = 0 THEN double('NaN') ELSE pow(hash(id) % 5000, 3) / 7 END"
+    table = spark.range(30_000).selectExpr("id", f"{spread} AS x", "id % 3 AS few", "CAST(NULL AS double) AS none")
+    found = catalog.profile(table, accuracy=1000)
+    by = {r.column_name: r for r in found.collect()}
+    for name in ("id", "x", "few", "none"):
+        values = table.select(F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")).alias("v"))
+        expected = values.select(F.percentile("v", [0.25, 0.5, 0.75])).first()[0] or [None] * 3
+        assert [by[name].p25, by[name].p50, by[name].p75] == [e if e is None else pytest.approx(e, rel=1e-12) for e in expected]
+    found.explain()
+    assert " percentile(" not in capsys.readouterr().out

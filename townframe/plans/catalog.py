@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -78,6 +78,50 @@ def normalize_column_names(spark: SparkSession, folder: str,
     return spark.createDataFrame(rows, "table_name string, position int, original string, name string")
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _enclosures(df: DataFrame, numeric: list[str], accuracy: int) -> DataFrame:
+    """Per numeric column: a value below and one above each quartile, ``_low`` and ``_high``.
+
+    Both are further from the quartile than an approximate quantile can err. Columns of at
+    most ``accuracy`` values are enclosed whole.
+    """
+    step = 5 / accuracy
+    values = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in numeric}
+    found = df.agg(*[agg for i, v in enumerate(values.values()) for agg in (
+        F.count(v).alias(f"n_{i}"), F.percentile_approx(v, [p + side * step for side in (-1, 1) for p in QUARTILES], accuracy).alias(f"q_{i}"))])
+
+    def ends(i: int, begin: int, all_: float) -> Column:
+        return F.when(F.col(f"n_{i}") > accuracy, F.slice(f"q_{i}", begin, len(QUARTILES))).otherwise(F.array(*[F.lit(all_)] * len(QUARTILES)))
+
+    rows = [F.struct(F.lit(c).alias("column_name"), ends(i, 1, float("-inf")).alias("_low"), ends(i, 1 + len(QUARTILES), float("inf")).alias("_high"))
+            for i, c in enumerate(numeric)]
+    return found.select(F.inline(F.array(*rows)))
+
+
+def _enclosed(value: Column, count: Column, i: int) -> list[Column]:
+    """How many values lie below the enclosure of quartile ``i``, and the values in it with their counts."""
+    low, high = F.col("_low")[i], F.col("_high")[i]
+    near = F.when((value >= low) & (value <= high), F.struct(value.alias("v"), count.alias("n")))
+    return [F.coalesce(F.sum(F.when(value < low, count)), F.lit(0)).alias(f"_below_{i}"), F.collect_list(near).alias(f"_near_{i}")]
+
+
+def _quantile(i: int, share: float) -> Column:
+    """The interpolated quantile from what ``_enclosed`` found, ``_k`` being the number of values."""
+    place = (F.col("_k") - 1) * share
+    none = F.lit(None).cast("double")
+
+    def step(at: Column, x: Column) -> Column:
+        seen = at["seen"] + x["n"]
+        return F.struct(seen.alias("seen"), *[F.when(at[name].isNull() & (seen > edge), x["v"]).otherwise(at[name]).alias(name)
+                                              for name, edge in (("low", F.floor(place)), ("high", F.ceil(place)))])
+
+    start = F.struct(F.col(f"_below_{i}").alias("seen"), none.alias("low"), none.alias("high"))
+    return F.aggregate(F.array_sort(f"_near_{i}"), start, step, lambda at: F.when(at["low"] == at["high"], at["low"]).otherwise(
+        (F.ceil(place) - place) * at["low"] + (place - F.floor(place)) * at["high"]))
+
+
 def profile(df: DataFrame, exact_quantiles: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row per column: missing, distinct, numeric summary, string lengths.
 
@@ -87,9 +131,9 @@ def profile(df: DataFrame, exact_quantiles: bool = True, accuracy: int = 10_000)
     few rows per task. All figures come from those ``(value, count)`` rows:
     missing values (null, and NaN for numbers), distinct non-null values,
     count-weighted mean and sample deviation, extremes, string lengths, and
-    interpolated quantiles (Spark's ``percentile`` with the counts as
-    frequencies, exact; or ``percentile_approx`` when ``exact_quantiles`` is
-    False, which bounds the memory of a column with very many distinct values).
+    interpolated quantiles: ``percentile_approx``, or exact ones when
+    ``exact_quantiles``. For these the approximate quantiles just below and above
+    a quantile enclose it, and only the few values between them are put in order.
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, NumericType)]
@@ -102,17 +146,22 @@ def profile(df: DataFrame, exact_quantiles: bool = True, accuracy: int = 10_000)
         bad = F.col("v").isNull() | F.isnan("v")
         good_v = F.when(~bad, F.col("v"))
         good_n = F.when(~bad, F.col("n"))
-        q = F.percentile(good_v, [0.25, 0.5, 0.75], good_n) if exact_quantiles else F.lit(None)
+        exact = []
+        if exact_quantiles:
+            counted = counted.join(F.broadcast(_enclosures(df, numeric, accuracy)), "column_name")
+            exact = [agg for i in range(len(QUARTILES)) for agg in _enclosed(good_v, good_n, i)]
         sums = counted.groupBy("column_name").agg(
             F.sum(F.when(bad, F.col("n"))).alias("n_missing"),
             F.count("v").alias("n_distinct"),
             F.sum(good_n).alias("_k"), F.sum(good_v * good_n).alias("_s"), F.sum(good_v * good_v * good_n).alias("_ss"),
-            F.min(good_v).alias("min"), F.max(good_v).alias("max"), q.alias("_q"),
+            F.min(good_v).alias("min"), F.max(good_v).alias("max"), *exact,
         )
-        if not exact_quantiles:
+        if exact_quantiles:
+            sums = sums.withColumn("_q", F.array(*[_quantile(i, p) for i, p in enumerate(QUARTILES)]))
+        else:
             approx = nv.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("column_name").agg(
-                F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_aq"))
-            sums = sums.drop("_q").join(approx, "column_name", "left").withColumnRenamed("_aq", "_q")
+                F.percentile_approx("v", list(QUARTILES), accuracy).alias("_q"))
+            sums = sums.join(approx, "column_name", "left")
         mean = F.col("_s") / F.col("_k")
         var = F.when(F.col("_k") > 1, (F.col("_ss") - F.col("_k") * mean * mean) / (F.col("_k") - 1))
         parts.append(sums.select(
