@@ -105,3 +105,9 @@ def test_fewer_towns_than_clusters_stand_alone(spark):
     towns = spark.createDataFrame([("b", 1.0), ("a", 2.0)], "fips string, x double")
     assert {tuple(r) for r in learn.best_of_starts(towns, k=3).collect()} == {("a", 0), ("b", 1)}
     assert learn.best_of_starts(towns.limit(0), k=3).count() == 0
+
+
+def test_few_rows_are_clustered_in_few_parts(spark):
+    towns = learn.in_few_parts(spark.range(0, 900, 1, 60), "towns", rows=500)
+    assert towns.rdd.getNumPartitions() <= 2 and towns.count() == 900
+    assert learn.in_few_parts(spark.range(0), "towns").count() == 0
