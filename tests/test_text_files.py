@@ -3,11 +3,12 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from townframe.sources.readers import read_csv_lines, read_lines
+from townframe.sources.readers import read_csv_lines, read_csv_records, read_lines
 
 SCHEMA = StructType().add("id", LongType()).add("text", StringType()).add("amount", DoubleType())
 
@@ -52,3 +53,13 @@ def test_nulls_texts_and_missing_fields(spark, tmp_path):
     (tmp_path / "x.csv").write_text('1,NA,NA\n2,"NA",\n3,,1e3\n4,"",""\n5\n\n6,"say ""hi""",0.1,more')
     found = read_csv_lines(spark, str(tmp_path), SCHEMA, header=False).orderBy("id").collect()
     assert [tuple(r)[2:] for r in found] == [(1, None, None), (2, "NA", None), (3, "", 1000.0), (4, "", None), (5, None, None), (6, 'say "hi"', 0.1)]
+
+
+def test_only_records_across_blocks_are_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "x.csv").write_text("".join(f'{i},"a\n{i}",1\n' for i in range(50)))
+    records = read_csv_records(spark, str(tmp_path))
+    assert {r.line_no: r.record for r in records.collect()} == {2 * i + 1: f'{i},"a\n{i}",1' for i in range(50)}
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "SortMergeJoin" not in plan
+    assert not re.search(r"block#\d+L?\], \[line_no", plan)  # no window over the lines of a block

@@ -17,19 +17,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from townframe.sources.geojson import with_shapes, wkt_of
+from townframe.sources.quotes import join_quoted_lines
 
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of all files with file_name, block, line_no and text.
+    """Lines of all files with file_name, block, first, line_no and text.
 
     Spark reads a large file in blocks, each by its own task. Within a block the row number
-    that Spark gives rises by one from line to line.
+    that Spark gives rises by one from line to line; ``first`` is that of the block's first
+    line, which no other block has. Lines stay in the order in which they are read.
     """
     meta = F.col("_metadata")
     raw = spark.read.option("lineSep", "\n").text(path).select(
@@ -37,8 +40,8 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = raw.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
     blocks = blocks.select("file_name", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
-    lines = raw.join(blocks, ["file_name", "block"])
-    return lines.select("file_name", "block", (F.col("row") - F.col("first") + F.col("earlier") + 1).alias("line_no"), "text")
+    lines = raw.join(F.broadcast(blocks), ["file_name", "block"])  # a row per block
+    return lines.select("file_name", "block", "first", (F.col("row") - F.col("first") + F.col("earlier") + 1).alias("line_no"), "text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,29 +57,28 @@ def read_csv_records(spark: SparkSession, path: str, skip: int = 0) -> DataFrame
     """(file_name, line_no, record): the CSV records after ``skip`` lines of preamble.
 
     A record goes on as long as a quote is open, over several lines and across the blocks
-    in which tasks read a file. Whether a line begins inside quotes follows from the number
-    of quotes before it: counted within the block, and carried from block to block.
-    ``line_no`` is the line on which the record begins.
+    in which tasks read a file. Whether a block begins inside quotes follows from the number
+    of quotes in the blocks before it. Each task then joins the lines of its blocks; only the
+    records that go on from block to block are shuffled. ``line_no`` is the line on which
+    the record begins.
     """
-    lines = _blocks(spark, path)
-    lines = lines.where(F.col("line_no") > skip).withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'))))
-    so_far = Window.partitionBy("file_name", "block").orderBy("line_no")
-    odd = F.coalesce(F.sum("quotes").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    lines = lines.withColumn("odd", odd)
-    # Where the current record began, if the block began outside quotes (0) or inside them (1).
-    began = {f"began_{p}": F.max(F.when(F.col("odd") == p, F.col("line_no"))).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for p in (0, 1)}
-    lines = lines.withColumns(began)
-
-    in_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_name", "block").agg(F.sum("quotes").alias("quotes"), *[F.max(b).alias(b) for b in began])
-    blocks = blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(in_file), F.lit(0)) % 2)
-    last = F.when(F.col("inside") == 0, F.col("began_0")).otherwise(F.col("began_1"))
-    blocks = blocks.select("file_name", "block", "inside", F.max(last).over(in_file).alias("carried"))
-
-    own = F.when(F.col("inside") == 0, F.col("began_0")).otherwise(F.col("began_1"))
-    placed = lines.join(blocks, ["file_name", "block"]).withColumn("start", F.coalesce(own, "carried"))
-    records = placed.groupBy("file_name", F.col("start").alias("line_no")).agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-    return records.select("file_name", "line_no", F.regexp_replace(F.array_join("parts.text", "\n"), r"\r$", "").alias("record"))
+    lines = _blocks(spark, path).where(F.col("line_no") > skip)
+    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block", "first").agg(F.sum(quotes).alias("quotes"))
+    blocks = F.broadcast(blocks.select("file_name", "first", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2).alias("inside")))
+    placed = lines.join(blocks.select("first", "inside"), "first").select("first", "inside", "line_no", "text")
+
+    def joined(whole: bool) -> DataFrame:
+        found = placed.mapInArrow(partial(join_quoted_lines, whole=whole), "first long, line_no long, begins boolean, record string")
+        return found.join(blocks.select("first", "file_name"), "first")
+
+    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = joined(False).withColumn("number", F.sum(F.col("begins").cast("int")).over(so_far))
+    pieces = pieces.groupBy("file_name", "number").agg(F.array_sort(F.collect_list(F.struct("line_no", "record"))).alias("parts"))
+    across = pieces.select("file_name", F.col("parts")[0]["line_no"].alias("line_no"), F.array_join("parts.record", "\n").alias("record"))
+    records = joined(True).select("file_name", "line_no", "record").unionByName(across)
+    return records.withColumn("record", F.regexp_replace("record", r"\r$", ""))
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType, skip: int = 0, header: bool = True,
