@@ -111,3 +111,7 @@ def test_few_rows_are_clustered_in_few_parts(spark):
     towns = learn.in_few_parts(spark.range(0, 900, 1, 60), "towns", rows=500)
     assert towns.rdd.getNumPartitions() <= 2 and towns.count() == 900
     assert learn.in_few_parts(spark.range(0), "towns").count() == 0
+
+
+def test_distances_of_few_towns_are_one_part(spark, sf001):
+    assert learn.distance_features(spark, sf001).rdd.getNumPartitions() == 1
