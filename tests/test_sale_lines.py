@@ -50,3 +50,19 @@ def test_quartiles_are_exact_without_all_values_in_one_task(spark, capsys):
         assert [by[name].p25, by[name].p50, by[name].p75] == [e if e is None else pytest.approx(e, rel=1e-12) for e in expected]
     found.explain()
     assert " percentile(" not in capsys.readouterr().out
+
+
+def test_town_names_are_made_once_per_spelling(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def town(city):
+        made.add(1)
+        return city and city.lower()
+
+    cities = ["AMES", "Ames", None]
+    folder = sale_lines(spark, tmp_path, [
+        {"invoice_item": f"i{i // 2}", "city": cities[i % 3], "state": "ST", "store": i % 5, "sale_dollars": 1.0, "date": "01/02/2015"} for i in range(600)])
+    found = {r.city: (r.median_stores, r.median_sales) for r in liquor.sales_by_town(spark, folder, town("city")).where("coalesce(city, '') <> 'x'").collect()}
+    assert found == {"ames": (5, 400.0), None: (5, 200.0)}
+    assert made.value < 20
