@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.rows import SHAPE, odd_documents, texts_of
@@ -190,3 +191,21 @@ def test_top_k_equals_sorting_all_scores(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == scores[:7]
     assert top_k(vectors.limit(3), vectors.limit(1), k=7).count() == 2
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def sent_to_workers(df):
+    """Bytes that the Python workers got while ``df`` was collected."""
+    node, total = df._jdf.queryExecution().executedPlan(), 0
+    while True:
+        if node.metrics().contains("pythonDataSent"):
+            total += node.metrics().apply("pythonDataSent").value()
+        if node.children().isEmpty():
+            return total
+        node = node.children().apply(0)
+
+
+def test_only_the_text_is_sent_to_be_scored(spark):
+    docs = spark.range(20).select("id", F.lit("some words").alias("text"), F.repeat(F.lit("x"), 100_000).alias("page"))
+    found = toxicity_scores(docs, ToxicityModel(["some words", "grumbolt"], np.array([0, 1])))
+    assert all(len(r.page) == 100_000 and 0 <= r.score <= 1 for r in found.collect())
+    assert 0 < sent_to_workers(found) < 100_000

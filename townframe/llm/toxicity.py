@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from townframe.llm.common import lower_ascii
 from townframe.llm.repeats import slices
@@ -219,34 +218,25 @@ def remainder():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
 
 
+_LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Adds ``score`` (0 to 1) to ``docs``; a column of that name is replaced.
 
-    Only the text is read. Null and blank texts get the score of a window without words.
+    Only the text is read, and it alone is sent to the model: other columns, however wide, stay
+    where they are. Null and blank texts get the score of a window without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("score")
-    names = kept.columns
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in slices(_with_text(batches, text)):
-            found = pa.array(shared.value.scores(data, ends), pa.float64())
-            yield pa.RecordBatch.from_arrays([*rows.columns[: len(names)], found], names=[*names, "score"])
-
-    return kept.mapInArrow(score, StructType(list(kept.schema.fields)).add("score", "double"))
-
-
-_LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
 
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
+            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(_LOWER[data], ends) for _, data, ends in parts)]), pa.float64())
 
-def _with_text(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The batches with a last column ``text``: the lower-cased bytes that are read."""
-    for batch in batches:
-        column = batch.column(text).fill_null("").cast(pa.large_binary())
-        data = _LOWER[np.frombuffer(column.buffers()[2] or b"", np.uint8)]
-        lower = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, column.buffers()[1], pa.py_buffer(data)], 0, column.offset)
-        names = [f"c{i}" for i in range(batch.num_columns)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, lower], names=[*names, "text"])
+    # Not deterministic for the optimizer, which would otherwise score again in each filter on the score.
+    scored = F.arrow_udf(score, "double").asNondeterministic()
+    return docs.drop("score").withColumn("score", scored(F.coalesce(F.col(text), F.lit(""))))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
