@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,13 @@ def test_stream_jobs_resume_and_match_batch_results(spark):
     again = upsert_sale_lines(spark, landing, f"{run}/tables", f"{run}/p-up")
     assert again.count() == 6
     assert daily.agg(F.sum("lines")).first()[0] == 5
+
+
+def test_what_daily_sales_remember_is_kept_on_disk(spark, tmp_path):
+    line = {"invoice_item": "I1", "date": "01/05/2019", "store": 1, "bottles_sold": 2, "sale_dollars": 10.0, "loaded_at": ts(1)}
+    sale_rows(spark, [line]).write.parquet(f"{tmp_path}/landing/a=1")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    assert daily_store_sales(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/progress").count() == 1
+    saved = {p.suffix for p in Path(tmp_path, "progress", "state").rglob("[0-9]*.*")}
+    assert saved & {".changelog", ".zip"} and ".delta" not in saved
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
